@@ -15,7 +15,8 @@ from acceltide.functions.numeric import col_
 from acceltide.functions.rules import (AWS_PREFIX_RULES, AZURE_SKU_RULES, GCP_GPU_TOKENS,
                                        GCP_TPU_TOKENS)
 
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _result(acc_type, model, count) -> Column:
@@ -26,8 +27,9 @@ def _result(acc_type, model, count) -> Column:
     )
 
 
-_NO_MATCH = F.struct(_NULL_STR.alias("accelerator_type"), _NULL_STR.alias("accelerator_model"),
-                     F.lit(0.0).alias("accelerator_count"))
+def _no_match() -> Column:
+    return F.struct(_null_str().alias("accelerator_type"), _null_str().alias("accelerator_model"),
+                    F.lit(0.0).alias("accelerator_count"))
 
 
 def classify_aws(instance_type, rules=AWS_PREFIX_RULES) -> Column:
@@ -37,7 +39,7 @@ def classify_aws(instance_type, rules=AWS_PREFIX_RULES) -> Column:
     for prefix, model, count in rules:
         cond = s.startswith(prefix)
         expr = F.when(cond, _result("GPU", model, count)) if expr is None else expr.when(cond, _result("GPU", model, count))
-    return _NO_MATCH if expr is None else expr.otherwise(_NO_MATCH)
+    return _no_match() if expr is None else expr.otherwise(_no_match())
 
 
 def classify_azure(sku_name, rules=AZURE_SKU_RULES) -> Column:
@@ -52,7 +54,7 @@ def classify_azure(sku_name, rules=AZURE_SKU_RULES) -> Column:
     for pattern, model, count in rules:
         cond = first_word.contains(pattern)
         expr = expr.when(cond, _result("GPU", model, count))
-    return expr.otherwise(_NO_MATCH)
+    return expr.otherwise(_no_match())
 
 
 def classify_gcp(description, resource_family, tpu_tokens=GCP_TPU_TOKENS,
@@ -73,4 +75,4 @@ def classify_gcp(description, resource_family, tpu_tokens=GCP_TPU_TOKENS,
         cond = gpu_gate & d.contains(token)
         res = _result("GPU", token.split()[-1].upper(), 1)
         expr = F.when(cond, res) if expr is None else expr.when(cond, res)
-    return F.when(d.isNull(), _NO_MATCH).otherwise(expr.otherwise(_NO_MATCH))
+    return F.when(d.isNull(), _no_match()).otherwise(expr.otherwise(_no_match()))

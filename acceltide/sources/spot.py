@@ -66,5 +66,6 @@ def read_spot_ticks(landed: DataFrame) -> DataFrame:
     return landed.select(
         "region", "availability_zone", "instance_type", "product_description",
         parse_decimal("spot_price").alias("spot_price"),
-        "tick_time", "fetched_at",
+        F.col("tick_time").cast("timestamp").alias("tick_time"),
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
     )

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +25,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed Parquet table from a folder of tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one landed Parquet table from a folder of tables.
+
+    Landed times are UTC wall-clock values; top-level timestamps stored
+    without a zone are read as UTC instants (the session zone is UTC), so
+    date and interval arithmetic treat every time the same way."""
+    return as_utc_instants(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def as_utc_instants(df: DataFrame) -> DataFrame:
+    """Cast top-level TIMESTAMP_NTZ columns to TIMESTAMP."""
+    ntz = {f.name: F.col(f.name).cast("timestamp") for f in df.schema.fields
+           if isinstance(f.dataType, T.TimestampNTZType)}
+    return df.withColumns(ntz) if ntz else df
 
 
 def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
