@@ -1,9 +1,14 @@
 """Accelerator classification as column expressions.
 
-Each classifier compiles an ordered rule list into one CASE chain, so a whole
-catalog is classified inside whole-stage codegen with no join and no Python.
+Each classifier compiles an ordered rule list into one CASE chain that yields
+the 1-based number of the first matching rule (0 for none); the type, model
+and count are then looked up in literal arrays by that number. The chain
+only produces small integers, which keeps the generated code compact even
+when the result is referenced several times, so a whole catalog is classified
+inside whole-stage codegen with no join and no Python.
+
 The result is a struct of ``accelerator_type``, ``accelerator_model`` and
-``accelerator_count``.
+``accelerator_count``; no match gives NULL type and model and count 0.
 """
 
 from __future__ import annotations
@@ -15,31 +20,32 @@ from acceltide.functions.numeric import col_
 from acceltide.functions.rules import (AWS_PREFIX_RULES, AZURE_SKU_RULES, GCP_GPU_TOKENS,
                                        GCP_TPU_TOKENS)
 
-def _null_str() -> Column:
-    return F.lit(None).cast("string")
-
 
-def _result(acc_type, model, count) -> Column:
-    return F.struct(
-        (F.lit(acc_type) if isinstance(acc_type, str) else acc_type).cast("string").alias("accelerator_type"),
-        (F.lit(model) if isinstance(model, str) else model).cast("string").alias("accelerator_model"),
-        F.lit(float(count)).cast("double").alias("accelerator_count"),
-    )
+def _first_match(conditions) -> Column:
+    """1-based number of the first true condition, 0 when none is true."""
+    expr = None
+    for i, cond in enumerate(conditions, start=1):
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
 
 
-def _no_match() -> Column:
-    return F.struct(_null_str().alias("accelerator_type"), _null_str().alias("accelerator_model"),
-                    F.lit(0.0).alias("accelerator_count"))
+def _lookup(rule_no: Column, outcomes) -> Column:
+    """Struct of the outcome ``(type, model, count)`` numbered ``rule_no``."""
+    types = F.array(*[F.lit(t) for t, _, _ in outcomes])
+    models = F.array(*[F.lit(m) for _, m, _ in outcomes])
+    counts = F.array(*[F.lit(float(c)) for _, _, c in outcomes])
+    idx = rule_no - 1
+    return F.struct(
+        F.get(types, idx).cast("string").alias("accelerator_type"),
+        F.get(models, idx).cast("string").alias("accelerator_model"),
+        F.coalesce(F.get(counts, idx), F.lit(0.0)).cast("double").alias("accelerator_count"))
 
 
 def classify_aws(instance_type, rules=AWS_PREFIX_RULES) -> Column:
     """First rule whose prefix starts the lower-cased instance type."""
     s = F.lower(col_(instance_type))
-    expr = None
-    for prefix, model, count in rules:
-        cond = s.startswith(prefix)
-        expr = F.when(cond, _result("GPU", model, count)) if expr is None else expr.when(cond, _result("GPU", model, count))
-    return _no_match() if expr is None else expr.otherwise(_no_match())
+    rule_no = _first_match([s.startswith(prefix) for prefix, _, _ in rules])
+    return _lookup(rule_no, [("GPU", model, count) for _, model, count in rules])
 
 
 def classify_azure(sku_name, rules=AZURE_SKU_RULES) -> Column:
@@ -47,14 +53,10 @@ def classify_azure(sku_name, rules=AZURE_SKU_RULES) -> Column:
     in its first white-space-delimited word."""
     s = F.replace(F.lower(col_(sku_name)), F.lit("standard_"), F.lit(""))
     first_word = F.regexp_extract(s, r"\S+", 0)
-    expr = None
-    for pattern, model, count in rules:
-        cond = s == F.lit(pattern)
-        expr = F.when(cond, _result("GPU", model, count)) if expr is None else expr.when(cond, _result("GPU", model, count))
-    for pattern, model, count in rules:
-        cond = first_word.contains(pattern)
-        expr = expr.when(cond, _result("GPU", model, count))
-    return expr.otherwise(_no_match())
+    exact = [s == F.lit(pattern) for pattern, _, _ in rules]
+    contained = [first_word.contains(pattern) for pattern, _, _ in rules]
+    outcomes = [("GPU", model, count) for _, model, count in rules]
+    return _lookup(_first_match(exact + contained), outcomes + outcomes)
 
 
 def classify_gcp(description, resource_family, tpu_tokens=GCP_TPU_TOKENS,
@@ -66,13 +68,28 @@ def classify_gcp(description, resource_family, tpu_tokens=GCP_TPU_TOKENS,
     fam = F.coalesce(F.lower(col_(resource_family)), F.lit(""))
     tpu_gate = d.contains("tpu") | fam.contains("tpu")
     gpu_gate = d.contains("nvidia") | d.contains("gpu")
-    expr = None
-    for token in tpu_tokens:
-        cond = tpu_gate & d.contains(token)
-        res = _result("TPU", "TPU" + token, 1)
-        expr = F.when(cond, res) if expr is None else expr.when(cond, res)
-    for token in gpu_tokens:
-        cond = gpu_gate & d.contains(token)
-        res = _result("GPU", token.split()[-1].upper(), 1)
-        expr = F.when(cond, res) if expr is None else expr.when(cond, res)
-    return F.when(d.isNull(), _no_match()).otherwise(expr.otherwise(_no_match()))
+    conditions = ([tpu_gate & d.contains(t) for t in tpu_tokens]
+                  + [gpu_gate & d.contains(t) for t in gpu_tokens])
+    outcomes = ([("TPU", "TPU" + t, 1) for t in tpu_tokens]
+                + [("GPU", t.split()[-1].upper(), 1) for t in gpu_tokens])
+    rule_no = F.when(d.isNull(), F.lit(0)).otherwise(_first_match(conditions))
+    return _lookup(rule_no, outcomes)
+
+
+def classify_distinct(df, keys, classification: Column, name: str = "_c"):
+    """Attach ``classification`` (an expression over ``keys``) to every row by
+    classifying each distinct key once and joining the result back.
+
+    The distinct keys form a catalog-sized table (SKU names, descriptions),
+    so the rule chain runs once per name instead of once per row, and
+    adaptive execution broadcasts the small side after measuring it. Rows
+    with a NULL key get the no-match result."""
+    keys = list(keys)
+    classified = (df.select(*keys).distinct()
+                  .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], classification.alias(name)))
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(classified[f"_k{i}"])
+        cond = c if cond is None else cond & c
+    joined = df.join(classified, cond, "left")
+    return joined.drop(*[f"_k{i}" for i in range(len(keys))])

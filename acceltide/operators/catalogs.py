@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acceltide.functions.classify import classify_aws, classify_azure, classify_gcp
+from acceltide.functions.classify import (classify_aws, classify_azure, classify_distinct,
+                                          classify_gcp)
 from acceltide.functions.numeric import is_finite, parse_decimal, safe_divide
 from acceltide.functions.timestamps import utc_day
 from acceltide.operators.quality import assert_cloud_label
@@ -117,7 +118,8 @@ def collect_azure_ondemand(items: DataFrame) -> DataFrame:
     loc = F.col("location")
     region = F.lower(F.replace(F.when(loc.isNull() | (loc == ""), F.col("armRegionName")).otherwise(loc),
                                F.lit(" "), F.lit("")))
-    rows = azure_gpu_items(items).withColumn("_c", cls).filter(F.col("_c.accelerator_model").isNotNull())
+    rows = classify_distinct(azure_gpu_items(items), ["skuName"], cls).filter(
+        F.col("_c.accelerator_model").isNotNull())
     count = F.col("_c.accelerator_count")
     out = rows.select(
         "page_url", F.col("meterId").alias("meter_id"),
@@ -135,12 +137,13 @@ def collect_gcp_ondemand(pages: DataFrame, hour_unit: str = "hour") -> DataFrame
     region; a missing region list means 'global', an empty one gives none."""
     require_columns(pages, ["page_token", "fetched_at", "skus"], "GCP SKU pages")
     skus = pages.select("page_token", "fetched_at", F.explode("skus").alias("s"))
-    cls = classify_gcp(F.col("s.description"), F.col("s.category.resourceFamily"))
     expr = F.get(F.col("s.pricingInfo"), 0)["pricingExpression"]
     tier = F.get(expr["tieredRates"], 0)
     unit = expr["usageUnit"]
     amount = gcp_unit_price(tier) * F.coalesce(expr["displayQuantity"], F.lit(1.0))
-    priced = (skus.withColumn("_c", cls)
+    skus = skus.select("*", F.col("s.description").alias("_desc"),
+                       F.col("s.category.resourceFamily").alias("_family"))
+    priced = (classify_distinct(skus, ["_desc", "_family"], classify_gcp(F.col("_desc"), F.col("_family")))
               .filter(F.col("_c.accelerator_model").isNotNull() & tier.isNotNull()
                       & (tier["unitPrice"]["currencyCode"] == "USD")
                       & F.coalesce(F.lower(unit).contains(hour_unit), F.lit(False))

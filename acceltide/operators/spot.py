@@ -62,10 +62,12 @@ def tick_deliveries(ticks: DataFrame) -> DataFrame:
          .alias("spot_price"))
 
 
-def merge_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Idempotent merge of two delivery tables (see ``tick_deliveries``)."""
-    both = stored.select(*TICK_KEY, "fetched_at", "copies", "spot_price").unionByName(
-        new.select(*TICK_KEY, "fetched_at", "copies", "spot_price"))
+def merge_deliveries(*tables: DataFrame) -> DataFrame:
+    """Idempotent merge of delivery tables (see ``tick_deliveries``)."""
+    cols = [*TICK_KEY, "fetched_at", "copies", "spot_price"]
+    both = tables[0].select(*cols)
+    for t in tables[1:]:
+        both = both.unionByName(t.select(*cols))
     return both.groupBy(*TICK_KEY, "fetched_at").agg(
         F.max("copies").alias("copies"),
         F.max_by("spot_price", F.struct(F.col("spot_price").isNotNull(), F.col("spot_price")))

@@ -61,7 +61,8 @@ def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_ticks(load_table(spark, tables_dir, "spot_ticks"))
 
 
-def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 14-column daily price summary built from the landed tables."""
     return plan.build_summary(ondemand_obs(spark, tables_dir), spot_obs(spark, tables_dir))
 
 
@@ -105,8 +106,8 @@ def read_summary(spark: SparkSession, tables_dir: str, path: str | None = None)
     if path is None:
         out = _store_dir(spark, "summary_text")
         if out is None:
-            return _summary(spark, tables_dir)
-        sinks.write_summary(_summary(spark, tables_dir), out, fmt="csv")
+            return daily_summary(spark, tables_dir)
+        sinks.write_summary(daily_summary(spark, tables_dir), out, fmt="csv")
         path = out
     return read_text(spark, path, fmt="csv")
 
@@ -201,7 +202,7 @@ def stress_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_summary(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The 14-column daily price summary. It is stored (replacing the previous
     one whole) and read back when a shared folder or ``out_path`` is given."""
-    summary = _summary(spark, tables_dir)
+    summary = daily_summary(spark, tables_dir)
     path = out_path or _store_dir(spark, "summary")
     if path is None:
         return summary
@@ -217,35 +218,35 @@ def cheapest_cloud_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 def region_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.region_scope(_summary(spark, tables_dir))
+    return dash.region_scope(daily_summary(spark, tables_dir))
 
 
 def latest_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.latest_price_change(_summary(spark, tables_dir))
+    return dash.latest_price_change(daily_summary(spark, tables_dir))
 
 
 def series_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.series_change(_summary(spark, tables_dir))
+    return dash.series_change(daily_summary(spark, tables_dir))
 
 
 def overall_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.overall_change(_summary(spark, tables_dir))
+    return dash.overall_change(daily_summary(spark, tables_dir))
 
 
 def price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.price_series(_summary(spark, tables_dir))
+    return dash.price_series(daily_summary(spark, tables_dir))
 
 
 def available_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.available_models(_summary(spark, tables_dir))
+    return dash.available_models(daily_summary(spark, tables_dir))
 
 
 def top_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.top_discounts(_summary(spark, tables_dir))
+    return dash.top_discounts(daily_summary(spark, tables_dir))
 
 
 def top_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.top_stress(_summary(spark, tables_dir))
+    return dash.top_stress(daily_summary(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reports
@@ -268,15 +269,15 @@ def type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.summary_counts(_summary(spark, tables_dir))
+    return rep.summary_counts(daily_summary(spark, tables_dir))
 
 
 def spot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.spot_coverage(_summary(spark, tables_dir))
+    return rep.spot_coverage(daily_summary(spark, tables_dir))
 
 
 def stress_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.stress_audit(_summary(spark, tables_dir))
+    return rep.stress_audit(daily_summary(spark, tables_dir))
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

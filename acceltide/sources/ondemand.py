@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from acceltide.functions.numeric import nan_to_null
 from acceltide.functions.rules import ONDEMAND_FAMILIES
@@ -29,6 +30,17 @@ FAMILY_COLUMNS = {
                              "resource_family"],
 }
 
+# Layout of landed on-demand files, all families and layouts together.
+LANDED_ONDEMAND_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in
+     ["source_file", "timestamp_utc", "cloud", "region", "instance_type", "vm_sku", "sku_id",
+      "machine_type", "accelerator_type", "accelerator_model"]]
+    + [T.StructField(c, T.DoubleType()) for c in
+       ["accelerator_count", "price_hour_ondemand", "price_hour_payg", "price_per_accel_hour"]]
+    + [T.StructField("usage_unit", T.StringType()), T.StructField("resource_family", T.StringType()),
+       T.StructField("gpu_model", T.StringType()), T.StructField("num_gpus", T.DoubleType()),
+       T.StructField("price_per_gpu_hour", T.DoubleType())])
+
 # Output layout of ``read_ondemand``.
 OBSERVATION_COLUMNS = ["source_file", "timestamp_utc", "date", "cloud", "region", "sku",
                        "accelerator_type", "accelerator_model", "accelerator_count",

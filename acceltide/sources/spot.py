@@ -16,6 +16,17 @@ SPOT_COLUMNS = ["source_file", "timestamp_utc", "date", "cloud", "pricing_type",
                 "price_hour_spot", "price_per_accel_hour_spot", "availability_zone",
                 "spot_timestamp", "num_samples", "data_source"]
 
+# Layout of landed spot files, observed and estimated.
+LANDED_SPOT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in
+     ["source_file", "timestamp_utc", "cloud", "pricing_type", "region", "instance_type",
+      "accelerator_type", "accelerator_model"]]
+    + [T.StructField(c, T.DoubleType()) for c in
+       ["accelerator_count", "price_hour_spot", "price_per_accel_hour_spot"]]
+    + [T.StructField("availability_zone", T.StringType()), T.StructField("spot_timestamp", T.StringType()),
+       T.StructField("num_samples", T.LongType()), T.StructField("data_source", T.StringType()),
+       T.StructField("note", T.StringType())])
+
 # Layout of landed spot ticks as polled.
 TICK_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()),
