@@ -1,9 +1,9 @@
 """Validation and cleaning of price observations.
 
 Cleaning has three steps: drop invalid prices, drop rows with a NULL in the
-group key, then drop per-group IQR outliers. The IQR bounds are computed by a
-grouped aggregate (exact ``percentile`` with map-side partial aggregation,
-whose buffer holds one entry per distinct price) and joined back on the key.
+group key, then drop per-group IQR outliers. The IQR bounds are exact group
+quartiles (``acceltide.operators.quantiles``: counts per distinct price with
+map-side combining, then order statistics) joined back on the key.
 The bounds table has one row per group, so adaptive execution broadcasts it
 when its measured size is small and otherwise uses a skew-aware sort-merge
 join; a hot group never has to fit in one task's window buffer.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import is_finite, valid_price
 from acceltide.functions.rules import HIGH_PRICE_THRESHOLD
+from acceltide.operators.quantiles import LERP, group_quantiles
 from acceltide.sources.tables import ONDEMAND_REQUIRED, SPOT_REQUIRED, require_columns
 
 # Group key of daily price summaries and of outlier detection.
@@ -38,9 +39,8 @@ def drop_null_keys(df: DataFrame, keys=SUMMARY_KEY) -> DataFrame:
 def iqr_bounds(df: DataFrame, price: str, keys=SUMMARY_KEY, k: float = 1.5) -> DataFrame:
     """Per group: row count and the inclusive IQR fences from linearly
     interpolated quartiles (position q*(n-1), repeated rows counted)."""
-    q = F.percentile(F.col(price), [0.25, 0.75])
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_rows"), q.alias("_q"))
-    p25, p75 = F.col("_q")[0], F.col("_q")[1]
+    stats = group_quantiles(df, keys, price, [("_q1", 0.25, LERP), ("_q3", 0.75, LERP)], "group_rows")
+    p25, p75 = F.col("_q1"), F.col("_q3")
     iqr = p75 - p25
     return stats.select(*keys, "group_rows",
                         (p25 - F.lit(k) * iqr).alias("lower_bound"),

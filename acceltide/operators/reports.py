@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import is_finite, round_half_even
 from acceltide.functions.rules import MAIN_GPU_MODELS
+from acceltide.operators.quantiles import LERP, group_quantiles
 from acceltide.operators.summary import ALL_REGION
 
 
@@ -147,10 +148,8 @@ def price_box_stats(cleaned: DataFrame, models=MAIN_GPU_MODELS, k: float = 1.5)
     rows = main_models(cleaned, models)
     p = F.col("price_per_accel_hour")
     keys = ["accelerator_model", "cloud"]
-    q = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                F.percentile(p, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*keys, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = group_quantiles(rows, keys, "price_per_accel_hour",
+                        [("q1", 0.25, LERP), ("median", 0.5, LERP), ("q3", 0.75, LERP)], "rows")
     lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
     fences = q.select("*", lo.alias("_lo"), hi.alias("_hi"))

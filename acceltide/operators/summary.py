@@ -1,8 +1,8 @@
 """Daily price summaries per key and per-cloud 'ALL' rollups.
 
-Both levels come from one grouping-sets aggregate over the observations: one
-shuffle, map-side partial aggregation, and the 'ALL' rows are computed from
-the observations themselves, never from regional medians.
+The 'ALL' rows are computed from the observations themselves (their price
+counts summed over regions), never from regional medians, and never across
+clouds.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import round_half_even
 from acceltide.operators.quality import SUMMARY_KEY
+from acceltide.operators.quantiles import LERP, MIDPOINT, quantiles_from_counts, value_counts
 
 ROLLUP_KEY = [c for c in SUMMARY_KEY if c != "region"]
 ALL_REGION = "ALL"
@@ -27,17 +28,25 @@ def _region_label():
 
 def price_summary(obs: DataFrame, price: str = "price_per_accel_hour", suffix: str = "ondemand",
                   count_name: str = "num_instances", places: int = 4) -> DataFrame:
-    """Per key and per-cloud 'ALL' rollup: row count and the p10, median and
-    p90 of ``price`` (linear interpolation), rounded half to even."""
-    q = F.percentile(F.col(price), [0.1, 0.5, 0.9])
-    agg = _grouped(obs).agg(F.grouping("region").alias("_g"),
-                            F.count(F.lit(1)).alias(count_name), q.alias("_q"))
-    return agg.select(
+    """Per key and per-cloud 'ALL' rollup: row count, median and the p10 and
+    p90 of ``price`` (linear interpolation), rounded half to even.
+
+    Rows are counted per (key, price) once; the 'ALL' level sums those counts
+    over regions, so both levels come from one compact table of distinct
+    prices and share one exact quantile pass."""
+    regional = value_counts(obs, SUMMARY_KEY, price).withColumn("_g", F.lit(0))
+    rolled = (regional.groupBy(*ROLLUP_KEY, "_v").agg(F.sum("_c").alias("_c"))
+              .select(*ROLLUP_KEY, F.lit(None).cast("string").alias("region"), "_v", "_c",
+                      F.lit(1).alias("_g")))
+    counts = regional.unionByName(rolled)
+    specs = [("_p50", 0.5, MIDPOINT), ("_p10", 0.1, LERP), ("_p90", 0.9, LERP)]
+    q = quantiles_from_counts(counts, [*SUMMARY_KEY, "_g"], specs, count_name)
+    return q.select(
         "date", "cloud", _region_label(), "accelerator_type", "accelerator_model",
         F.col(count_name),
-        round_half_even(F.col("_q")[1], places).alias(f"median_price_per_accel_hour_{suffix}"),
-        round_half_even(F.col("_q")[0], places).alias(f"p10_price_per_accel_hour_{suffix}"),
-        round_half_even(F.col("_q")[2], places).alias(f"p90_price_per_accel_hour_{suffix}"),
+        round_half_even("_p50", places).alias(f"median_price_per_accel_hour_{suffix}"),
+        round_half_even("_p10", places).alias(f"p10_price_per_accel_hour_{suffix}"),
+        round_half_even("_p90", places).alias(f"p90_price_per_accel_hour_{suffix}"),
     )
 
 
