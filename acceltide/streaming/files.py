@@ -30,10 +30,11 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists (a missing folder reads as no table)."""
+def path_exists(spark: SparkSession, path: str, recursive: bool = False) -> bool:
+    """Whether a stored table (or, with ``recursive``, any landed file below
+    the folder) exists; a missing folder reads as no table."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.option("recursiveFileLookup", str(recursive).lower()).parquet(path).schema
         return True
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):

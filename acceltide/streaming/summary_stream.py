@@ -1,9 +1,8 @@
 """Incremental refresh of the daily summary, and streaming price alerts.
 
-``refresh_summary`` consumes landed on-demand and spot files as one stream
-(each provider's files are taken as they arrive; a missing provider delays
-nothing). Per batch it stores the received rows partitioned by kind, date and
-batch, rebuilds the summary rows of exactly the dates the batch touched from
+``refresh_summary`` consumes landed on-demand and spot files, one checkpointed
+query per feed (a feed with nothing landed is skipped and delays nothing).
+Per batch it stores the received rows partitioned by date and batch, rebuilds the summary rows of exactly the dates the batch touched from
 everything stored for those dates (quantiles and IQR fences cannot be merged
 from partial results, and one date is the smallest exact unit), then
 recomputes the stress index over all stored 'ALL' rows (a table of one row
@@ -12,6 +11,8 @@ per day, cloud and model) and rewrites the final summary.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,40 +24,54 @@ from acceltide.sources.ondemand import LANDED_ONDEMAND_SCHEMA, OBSERVATION_COLUM
 from acceltide.sources.sinks import write_partitions, write_summary
 from acceltide.sources.spot import LANDED_SPOT_SCHEMA, SPOT_COLUMNS, read_spot
 from acceltide.sources.summary_io import SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from acceltide.streaming.files import landed_stream, path_exists, read_partitions, run_to_end
+from acceltide.streaming.files import landed_stream, path_exists, run_to_end
+
+log = logging.getLogger(__name__)
 
 
 def refresh_summary(spark: SparkSession, ondemand_landing: str, spot_landing: str, store: str,
                     checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<store>/summary`` equal to the batch summary over every row
-    received. Returns the stored summary."""
+    received. Each provider feed is its own checkpointed query, so a feed
+    whose folder has no files yet is skipped and delays nothing. Returns the
+    stored summary."""
     obs_dir, base_dir, summary_dir = f"{store}/observations", f"{store}/base", f"{store}/summary"
-    od = read_ondemand(landed_stream(spark, ondemand_landing, LANDED_ONDEMAND_SCHEMA,
-                                     max_files_per_trigger=max_files_per_trigger))
-    spot = read_spot(landed_stream(spark, spot_landing, LANDED_SPOT_SCHEMA,
-                                   max_files_per_trigger=max_files_per_trigger))
-    both = (od.withColumn("kind", F.lit("ondemand"))
-            .unionByName(spot.withColumn("kind", F.lit("spot")), allowMissingColumns=True))
+    feeds = [
+        ("ondemand", ondemand_landing, LANDED_ONDEMAND_SCHEMA, read_ondemand, OBSERVATION_COLUMNS),
+        ("spot", spot_landing, LANDED_SPOT_SCHEMA, read_spot, SPOT_COLUMNS),
+    ]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Rows without a date carry no summary key; cleaning would drop them.
-        rows = batch.filter(F.col("date").isNotNull()).withColumn("batch", F.lit(batch_id))
-        write_partitions(rows, obs_dir, ["date", "kind", "batch"])
-        dates = [r[0] for r in rows.select("date").distinct().collect()]
-        if dates:
-            # Every touched date was just written, so its folder exists.
-            stored = read_partitions(spark, obs_dir, "date", dates)
-            od_rows = stored.filter(F.col("kind") == "ondemand").select(*OBSERVATION_COLUMNS)
-            spot_rows = stored.filter(F.col("kind") == "spot").select(*SPOT_COLUMNS)
-            write_partitions(merged_summary(od_rows, spot_rows), base_dir, ["date"])
-        if path_exists(spark, base_dir):
-            base = spark.read.parquet(base_dir)
-            write_summary(attach_stress(base, stress_index(base)).select(*SUMMARY_COLUMNS), summary_dir)
+    def stored(kind: str, dates, columns) -> DataFrame | None:
+        path = f"{obs_dir}/{kind}"
+        if not path_exists(spark, path):
+            return None
+        return spark.read.parquet(path).filter(F.col("date").isin(dates)).select(*columns)
 
-    query = (both.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
+    def make_process(kind: str):
+        def process(batch: DataFrame, batch_id: int) -> None:
+            # Rows without a date carry no summary key; cleaning would drop them.
+            rows = batch.filter(F.col("date").isNotNull()).withColumn("batch", F.lit(batch_id))
+            write_partitions(rows, f"{obs_dir}/{kind}", ["date", "batch"])
+            dates = [r[0] for r in rows.select("date").distinct().collect()]
+            if dates:
+                od_rows = stored("ondemand", dates, OBSERVATION_COLUMNS)
+                if od_rows is not None:
+                    spot_rows = stored("spot", dates, SPOT_COLUMNS)
+                    write_partitions(merged_summary(od_rows, spot_rows), base_dir, ["date"])
+            if path_exists(spark, base_dir):
+                base = spark.read.parquet(base_dir)
+                write_summary(attach_stress(base, stress_index(base)).select(*SUMMARY_COLUMNS), summary_dir)
+        return process
+
+    for kind, landing, schema, reader, _columns in feeds:
+        if not path_exists(spark, landing, recursive=True):
+            log.info("no files landed yet for the %s feed; skipped", kind)
+            continue
+        stream = reader(landed_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger))
+        query = (stream.writeStream.foreachBatch(make_process(kind))
+                 .option("checkpointLocation", f"{checkpoint}/{kind}")
+                 .trigger(availableNow=True).start())
+        run_to_end(query)
     if not path_exists(spark, summary_dir):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return spark.read.parquet(summary_dir).select(*SUMMARY_COLUMNS)
