@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import is_finite, valid_price
 from acceltide.functions.rules import HIGH_PRICE_THRESHOLD
-from acceltide.operators.quantiles import LERP, group_quantiles
+from acceltide.operators.quantiles import LERP, group_quantiles, with_group_quantiles
 from acceltide.sources.tables import ONDEMAND_REQUIRED, SPOT_REQUIRED, require_columns
 
 # Group key of daily price summaries and of outlier detection.
@@ -47,6 +47,18 @@ def iqr_bounds(df: DataFrame, price: str, keys=SUMMARY_KEY, k: float = 1.5) -> D
                         (p75 + F.lit(k) * iqr).alias("upper_bound"))
 
 
+def kept_counts(counts: DataFrame, keys=SUMMARY_KEY, k: float = 1.5, min_rows: int = 4) -> DataFrame:
+    """The IQR step applied to a ``value_counts`` table: the (key, price,
+    count) entries that survive cleaning. Summaries need only these counts,
+    so raw rows are shuffled once, already combined per distinct price."""
+    keys = list(keys)
+    stats = with_group_quantiles(counts, keys, [("_q1", 0.25, LERP), ("_q3", 0.75, LERP)], "group_rows")
+    iqr = F.col("_q3") - F.col("_q1")
+    v = F.col("_v")
+    inside = (v >= F.col("_q1") - F.lit(k) * iqr) & (v <= F.col("_q3") + F.lit(k) * iqr)
+    return stats.filter((F.col("group_rows") < min_rows) | inside).select(*keys, "_v", "_c")
+
+
 def with_iqr_flag(df: DataFrame, price: str, keys=SUMMARY_KEY, k: float = 1.5,
                   min_rows: int = 4) -> DataFrame:
     """Attach ``lower_bound``, ``upper_bound`` and ``is_outlier``. Groups with

@@ -34,11 +34,19 @@ def price_summary(obs: DataFrame, price: str = "price_per_accel_hour", suffix: s
     Rows are counted per (key, price) once; the 'ALL' level sums those counts
     over regions, so both levels come from one compact table of distinct
     prices and share one exact quantile pass."""
-    regional = value_counts(obs, SUMMARY_KEY, price).withColumn("_g", F.lit(0))
-    rolled = (regional.groupBy(*ROLLUP_KEY, "_v").agg(F.sum("_c").alias("_c"))
-              .select(*ROLLUP_KEY, F.lit(None).cast("string").alias("region"), "_v", "_c",
-                      F.lit(1).alias("_g")))
-    counts = regional.unionByName(rolled)
+    return summary_from_counts(value_counts(obs, SUMMARY_KEY, price), suffix, count_name, places)
+
+
+def summary_from_counts(counts: DataFrame, suffix: str = "ondemand", count_name: str = "num_instances",
+                        places: int = 4) -> DataFrame:
+    """``price_summary`` from a per-key ``value_counts`` table."""
+    # Each count feeds its regional group and its cloud's 'ALL' group.
+    levels = F.explode(F.array(
+        F.struct(F.col("region").alias("_r"), F.lit(0).alias("_g")),
+        F.struct(F.lit(None).cast("string").alias("_r"), F.lit(1).alias("_g"))))
+    both = counts.select(*ROLLUP_KEY, "_v", "_c", levels.alias("_l"))
+    counts = (both.groupBy(*ROLLUP_KEY, F.col("_l._r").alias("region"), F.col("_l._g").alias("_g"), "_v")
+              .agg(F.sum("_c").alias("_c")))
     specs = [("_p50", 0.5, MIDPOINT), ("_p10", 0.1, LERP), ("_p90", 0.9, LERP)]
     q = quantiles_from_counts(counts, [*SUMMARY_KEY, "_g"], specs, count_name)
     return q.select(

@@ -21,7 +21,6 @@ from acceltide.operators import quality as q
 from acceltide.operators import reports as rep
 from acceltide.operators import spot as sp
 from acceltide.operators.summary import approx_price_summary as approx_summary
-from acceltide.operators.summary import price_summary, spot_summary
 from acceltide.operators.timeseries import stress_components as components
 from acceltide.operators.timeseries import stress_index as stress
 from acceltide.plans import summary_plan as plan
@@ -39,7 +38,8 @@ from acceltide.sources.tables import load_table
 log = logging.getLogger(__name__)
 
 
-def _store_dir(spark: SparkSession, name: str) -> str | None:
+def shared_run_dir(spark: SparkSession, name: str) -> str | None:
+    """A new folder below the shared checkpoint folder, or None when unset."""
     try:
         return shared_work_dir(spark, name)
     except RuntimeError:
@@ -99,17 +99,10 @@ def read_gcp_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_gcp(load_table(spark, tables_dir, "gcp_sku_pages"))
 
 
-def read_summary(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Read a stored summary text file back. Without ``path``, the summary
-    built from the tables is written as text first (needs a shared folder)."""
-    from acceltide.sources.summary_io import read_summary as read_text
-    if path is None:
-        out = _store_dir(spark, "summary_text")
-        if out is None:
-            return daily_summary(spark, tables_dir)
-        sinks.write_summary(daily_summary(spark, tables_dir), out, fmt="csv")
-        path = out
-    return read_text(spark, path, fmt="csv")
+def read_summary(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Read a stored summary back; text dates in mixed layouts are parsed."""
+    from acceltide.sources.summary_io import read_summary as read_stored
+    return read_stored(spark, path, fmt)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -139,9 +132,8 @@ def quarantine_invalid_ondemand(spark: SparkSession, tables_dir: str,
     """Valid on-demand rows; invalid ones go to a quarantine table with the
     first failing rule."""
     valid, bad = q.validate_ondemand(ondemand_obs(spark, tables_dir))
-    path = quarantine_path or _store_dir(spark, "quarantine")
-    if path is not None:
-        bad.write.mode("overwrite").parquet(path)
+    if quarantine_path is not None:
+        bad.write.mode("overwrite").parquet(quarantine_path)
     return valid
 
 
@@ -171,12 +163,12 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ondemand_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily on-demand quantiles per key and per-cloud 'ALL' rollup."""
-    return price_summary(plan.clean_ondemand(ondemand_obs(spark, tables_dir)))
+    return plan.ondemand_summary(ondemand_obs(spark, tables_dir))
 
 
 def spot_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily spot quantiles per key and per-cloud 'ALL' rollup."""
-    return spot_summary(plan.clean_spot(spot_obs(spark, tables_dir)))
+    return plan.spot_price_summary(spot_obs(spark, tables_dir))
 
 
 def approx_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,14 +192,13 @@ def stress_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_summary(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """The 14-column daily price summary. It is stored (replacing the previous
-    one whole) and read back when a shared folder or ``out_path`` is given."""
+    """The 14-column daily price summary. With ``out_path`` it is stored,
+    replacing the previous one whole, and the stored table is returned."""
     summary = daily_summary(spark, tables_dir)
-    path = out_path or _store_dir(spark, "summary")
-    if path is None:
+    if out_path is None:
         return summary
-    sinks.write_summary(summary, path)
-    return spark.read.parquet(path)
+    sinks.write_summary(summary, out_path)
+    return spark.read.parquet(out_path)
 
 
 def cheapest_cloud_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,11 +345,12 @@ def aws_location_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _collected(spark: SparkSession, df: DataFrame, name: str, out_path: str | None) -> DataFrame:
-    path = out_path or _store_dir(spark, name)
-    if path is None:
+    """Store observations by cloud and day when ``out_path`` is given (a rerun
+    replaces those partitions) and return the stored rows."""
+    if out_path is None:
         return df
-    sinks.write_snapshot(df, path)
-    return spark.read.parquet(path).select(*df.columns)
+    sinks.write_snapshot(df, out_path)
+    return spark.read.parquet(out_path).select(*df.columns)
 
 
 def collect_aws_ondemand(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -390,11 +382,10 @@ def dedupe_spot_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collect_aws_spot_daily(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Tracked spot ticks to daily medians, stored one partition per day."""
     daily = sp.collect_spot_daily(ticks(spark, tables_dir))
-    path = out_path or _store_dir(spark, "spot_daily")
-    if path is None:
+    if out_path is None:
         return daily
-    sinks.write_spot_days(daily, path)
-    return spark.read.parquet(path).select(*daily.columns)
+    sinks.write_spot_days(daily, out_path)
+    return spark.read.parquet(out_path).select(*daily.columns)
 
 
 def spot_lookback_run(spark: SparkSession, tables_dir: str, end=None) -> DataFrame:
@@ -421,10 +412,9 @@ def approx_daily_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_spot_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed daily spot rows completed with rate-card estimates."""
     observed = sp.collect_spot_daily(ticks(spark, tables_dir))
-    path = _store_dir(spark, "spot_observed")
-    if path is not None:
-        observed.write.mode("overwrite").parquet(path)
-        observed = spark.read.parquet(path)
+    if spark.sparkContext.getCheckpointDir():
+        # Read twice below (day range, then gaps): cut the lineage once.
+        observed = observed.checkpoint()
     first, last = observed.agg(F.min("date"), F.max("date")).first()
     if first is None:
         first = last = "1970-01-01"

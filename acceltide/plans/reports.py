@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from acceltide.operators import forecast as fc
 from acceltide.operators import reports as rep
+from acceltide.operators.quality import validate_ondemand
 from acceltide.plans import jobs
 from acceltide.plans import summary_plan as plan
 from acceltide.sources import sinks
@@ -36,7 +37,7 @@ def daily_collection(spark: SparkSession, tables_dir: str, out_dir: str | None =
     replaces those partitions); the summary is rebuilt from the landed
     history plus the freshly collected observations and replaced whole.
     Returns one status row per step."""
-    out = out_dir or jobs._store_dir(spark, "daily_run")
+    out = out_dir or jobs.shared_run_dir(spark, "daily_run")
     status, fresh = [], []
     collectors = [
         ("aws_ondemand", lambda: jobs.collect_aws_ondemand(spark, tables_dir, out and f"{out}/ondemand_aws"),
@@ -65,7 +66,9 @@ def daily_collection(spark: SparkSession, tables_dir: str, out_dir: str | None =
         for df in fresh:
             history = history.unionByName(df.select(*OBSERVATION_COLUMNS))
         summary = plan.build_summary(history, jobs.spot_obs(spark, tables_dir))
+        _, bad = validate_ondemand(history)
         if out:
+            bad.write.mode("overwrite").parquet(f"{out}/quarantine")
             sinks.write_summary(summary, f"{out}/summary")
             summary = spark.read.parquet(f"{out}/summary")
         status.append(("summary", "ok", summary.count(), None))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from acceltide.operators.merge import attach_stress, merge_spot
-from acceltide.operators.quality import clean_prices
-from acceltide.operators.summary import price_summary, spot_summary
+from acceltide.operators.quality import (SUMMARY_KEY, clean_prices, drop_invalid_prices, drop_null_keys,
+                                         kept_counts)
+from acceltide.operators.quantiles import value_counts
+from acceltide.operators.summary import summary_from_counts
 from acceltide.operators.timeseries import stress_index
 from acceltide.sources.summary_io import SUMMARY_COLUMNS
 from acceltide.sources.tables import ONDEMAND_REQUIRED, SPOT_REQUIRED, require_columns
@@ -23,18 +25,31 @@ def clean_spot(obs: DataFrame) -> DataFrame:
     return clean_prices(obs, "price_per_accel_hour_spot")
 
 
+def cleaned_counts(obs: DataFrame, price: str) -> DataFrame:
+    """Counts per (key, price) of the rows that cleaning keeps."""
+    valid = drop_null_keys(drop_invalid_prices(obs, price))
+    return kept_counts(value_counts(valid, SUMMARY_KEY, price))
+
+
 def ondemand_summary(obs: DataFrame) -> DataFrame:
-    """Daily on-demand quantiles per key plus the per-cloud 'ALL' rollup."""
-    return price_summary(clean_ondemand(obs))
+    """Daily on-demand quantiles per key plus the per-cloud 'ALL' rollup,
+    from the compact counts of cleaned rows."""
+    return summary_from_counts(cleaned_counts(obs, "price_per_accel_hour"))
+
+
+def spot_price_summary(obs: DataFrame) -> DataFrame:
+    """Daily spot quantiles per key plus the per-cloud 'ALL' rollup."""
+    return summary_from_counts(cleaned_counts(obs, "price_per_accel_hour_spot"), "spot",
+                               "num_instances_spot")
 
 
 def merged_summary(ondemand_obs: DataFrame, spot_obs: DataFrame | None) -> DataFrame:
     """On-demand summary with spot median, discount and spreads."""
     od = ondemand_summary(ondemand_obs)
     if spot_obs is None:
-        spot = spot_summary(clean_spot(_empty_spot(ondemand_obs)))
+        spot = spot_price_summary(_empty_spot(ondemand_obs))
     else:
-        spot = spot_summary(clean_spot(spot_obs))
+        spot = spot_price_summary(spot_obs)
     return merge_spot(od, spot)
 
 
@@ -50,7 +65,7 @@ def build_summary(ondemand_obs: DataFrame, spot_obs: DataFrame | None = None) ->
     if spot_obs is not None:
         require_columns(spot_obs, SPOT_REQUIRED + ["date"], "spot observations")
     od = ondemand_summary(ondemand_obs)
-    spot = spot_summary(clean_spot(spot_obs if spot_obs is not None else _empty_spot(ondemand_obs)))
+    spot = spot_price_summary(spot_obs if spot_obs is not None else _empty_spot(ondemand_obs))
     merged = merge_spot(od, spot)
     return attach_stress(merged, stress_index(od)).select(*SUMMARY_COLUMNS)
 
