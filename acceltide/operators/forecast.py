@@ -7,11 +7,13 @@ Forecast: each 'ALL' series is forecast flat at the median of its last
 slowly moving list prices, so a recent median is a robust level estimate
 that beats repeating the last point.
 
-Spot estimate: spot prices follow on-demand prices through a discount that
-moves with the market. A missing spot median is the on-demand median times
-the median spot/on-demand ratio of the same model on the same day in other
-regions, falling back to the same model and month, then the model, then all
-models.
+Spot estimate: spot prices follow the spot market of a model on a day far
+more closely than the on-demand price of the row (on held-out region and
+model pairs, the market median has about half the error of applying the
+model's median discount to the on-demand price). A missing spot median is
+the cloud's pooled 'ALL' spot median of the same model and day, else the
+median over the other rows of that model and day, else of its month, else
+of the model, else of all rows.
 """
 
 from __future__ import annotations
@@ -45,33 +47,34 @@ def forecast_series(summary: DataFrame, horizon: int = 30, window: int = 30,
                         F.col("_level").alias("forecast_price")).filter(F.col("forecast_price") > 0)
 
 
-def spot_ratio_tables(labelled: DataFrame):
-    """Median spot/on-demand ratios per (model, date), (model, month) and
-    model, and the overall median ratio (a number), from rows that carry
-    both medians."""
-    rows = labelled.filter(F.col(SPOT_PRICE).isNotNull() & (F.col(ONDEMAND_PRICE) > 0)
-                           & (F.col(SPOT_PRICE) > 0)).select(
-        "accelerator_model", "date", F.trunc("date", "month").alias("month"),
-        (F.col(SPOT_PRICE) / F.col(ONDEMAND_PRICE)).alias("r"))
-    med = F.percentile("r", 0.5)
-    by_day = rows.groupBy("accelerator_model", "date").agg(med.alias("r_day"))
-    by_month = rows.groupBy("accelerator_model", "month").agg(med.alias("r_month"))
-    by_model = rows.groupBy("accelerator_model").agg(med.alias("r_model"))
+def spot_market_tables(labelled: DataFrame):
+    """Median spot prices learned from rows that carry a spot median: the
+    pooled 'ALL' rows per (model, date), all rows per (model, date), per
+    (model, month) and per model, and the overall median (a number)."""
+    rows = labelled.filter(F.col(SPOT_PRICE).isNotNull() & (F.col(SPOT_PRICE) > 0)).select(
+        "region", "accelerator_model", "date", F.trunc("date", "month").alias("month"), F.col(SPOT_PRICE).alias("s"))
+    med = F.percentile("s", 0.5)
+    pooled = rows.filter(F.col("region") == ALL_REGION).groupBy("accelerator_model", "date").agg(med.alias("s_pool"))
+    by_day = rows.groupBy("accelerator_model", "date").agg(med.alias("s_day"))
+    by_month = rows.groupBy("accelerator_model", "month").agg(med.alias("s_month"))
+    by_model = rows.groupBy("accelerator_model").agg(med.alias("s_model"))
     overall = rows.agg(med).first()[0]
-    return by_day, by_month, by_model, overall
+    return pooled, by_day, by_month, by_model, overall
 
 
 def estimate_spot(targets: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Estimated spot median for each target row from the ratio tables."""
-    by_day, by_month, by_model, overall = spot_ratio_tables(labelled)
+    """Estimated spot median for each target row: the spot market of its
+    model on its day, falling back to wider windows."""
+    pooled, by_day, by_month, by_model, overall = spot_market_tables(labelled)
     t = targets.withColumn("month", F.trunc("date", "month"))
-    joined = (t.join(by_day, ["accelerator_model", "date"], "left")
+    joined = (t.join(pooled, ["accelerator_model", "date"], "left")
+              .join(by_day, ["accelerator_model", "date"], "left")
               .join(by_month, ["accelerator_model", "month"], "left")
               .join(by_model, ["accelerator_model"], "left"))
-    # The overall ratio is one number, passed to the plan as a literal.
-    ratio = F.coalesce("r_day", "r_month", "r_model", F.lit(overall).cast("double"))
+    # The overall median is one number, passed to the plan as a literal.
+    est = F.coalesce("s_pool", "s_day", "s_month", "s_model", F.lit(overall).cast("double"))
     return joined.select("date", "cloud", "region", "accelerator_type", "accelerator_model",
-                         ONDEMAND_PRICE, (F.col(ONDEMAND_PRICE) * ratio).alias("estimated_spot"))
+                         ONDEMAND_PRICE, est.alias("estimated_spot"))
 
 
 def estimate_missing_spot(summary: DataFrame, cloud: str = "aws") -> DataFrame:

@@ -30,36 +30,29 @@ DAILY_SPOT_COLUMNS = ["region", "instance_type", "date", "timestamp_utc", "cloud
 LATENESS_DAYS = 7
 
 
-def _latest_price_order():
-    """Order for picking a tick's price: latest fetch, then present prices,
-    then the highest price."""
-    return F.struct(F.col("fetched_at"), F.col("spot_price").isNotNull(), F.col("spot_price"))
-
-
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     """One row per tick key from typed ticks (``read_spot_ticks``).
 
     ``spot_price`` comes from the latest delivery (ties: highest price, NULLs
     last), ``first_fetched_at`` is the earliest delivery and ``fetch_count``
-    counts the input rows, exact copies included."""
-    return ticks.groupBy(*TICK_KEY).agg(
-        F.max_by("spot_price", _latest_price_order()).alias("spot_price"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.count(F.lit(1)).alias("fetch_count"),
-    ).select(*TICK_KEY, "spot_price", "first_fetched_at", "fetch_count")
+    counts the input rows, exact copies included.
+
+    Rows are hash-partitioned by tick key once; the per-delivery and per-tick
+    aggregates both run on that partitioning as hash aggregates with
+    fixed-width buffers (a tick key has only a handful of rows)."""
+    by_key = ticks.repartition(*TICK_KEY)
+    return distinct_from_deliveries(tick_deliveries(by_key))
 
 
 def tick_deliveries(ticks: DataFrame) -> DataFrame:
     """Ticks reduced to one row per tick key and delivery time, with the
-    number of copies in that delivery and its best price.
+    number of copies in that delivery and its highest price.
 
     This is the stored form of the tick history: merging a delivery into it
     keeps the larger copy count per (key, fetched_at), so storing the same
     input again, or any part of it, changes nothing."""
     return ticks.groupBy(*TICK_KEY, "fetched_at").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max_by("spot_price", F.struct(F.col("spot_price").isNotNull(), F.col("spot_price")))
-         .alias("spot_price"))
+        F.count(F.lit(1)).alias("copies"), F.max("spot_price").alias("spot_price"))
 
 
 def merge_deliveries(*tables: DataFrame) -> DataFrame:
@@ -69,15 +62,14 @@ def merge_deliveries(*tables: DataFrame) -> DataFrame:
     for t in tables[1:]:
         both = both.unionByName(t.select(*cols))
     return both.groupBy(*TICK_KEY, "fetched_at").agg(
-        F.max("copies").alias("copies"),
-        F.max_by("spot_price", F.struct(F.col("spot_price").isNotNull(), F.col("spot_price")))
-         .alias("spot_price"))
+        F.max("copies").alias("copies"), F.max("spot_price").alias("spot_price"))
 
 
 def distinct_from_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The distinct-tick view of a stored delivery table."""
+    """The distinct-tick view of a delivery table: the price of the latest
+    delivery (one row per delivery, so the ordering has no ties)."""
     return deliveries.groupBy(*TICK_KEY).agg(
-        F.max_by("spot_price", _latest_price_order()).alias("spot_price"),
+        F.max_by("spot_price", "fetched_at").alias("spot_price"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.sum("copies").cast("bigint").alias("fetch_count"),
     ).select(*TICK_KEY, "spot_price", "first_fetched_at", "fetch_count")

@@ -33,6 +33,10 @@ def test_dedupe_takes_latest_delivery(spark):
                       ("a", "g5.xlarge", None, T0, f2), ("a", "g5.xlarge", "2.0", T0, f2)])
     r = sp.dedupe_ticks(t).first()
     assert (r.spot_price, r.first_fetched_at, r.fetch_count) == (2.0, f1, 4)
+    # The latest delivery decides even when it carries no readable price.
+    f3 = T0 + dt.timedelta(days=3)
+    t2 = t.unionByName(ticks(spark, [("a", "g5.xlarge", "n/a", T0, f3)]))
+    assert sp.dedupe_ticks(t2).first().spot_price is None
 
 
 def test_store_ticks_is_idempotent(spark, scratch):
