@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from acceltide.functions.labels import change_label, direction, hourly_label, price_label
 from acceltide.operators.summary import ALL_REGION
 
 ONDEMAND_PRICE = "median_price_per_accel_hour_ondemand"
@@ -136,3 +137,23 @@ def cheapest_cloud_by_model(ondemand_summary: DataFrame) -> DataFrame:
         F.col("_c")[0]["p"].alias("cheapest_price"),
         F.size("_c").cast("bigint").alias("clouds_compared"),
         F.get(F.col("_c"), 1)["p"].alias("next_price"))
+
+
+def price_cards(summary: DataFrame, price: str = ONDEMAND_PRICE) -> DataFrame:
+    """Dashboard cards: per cloud and model, the latest price as '$x.xx/hr'
+    ('N/A' when missing) and its change from the previous date with an
+    arrow, from ``latest_price_change``."""
+    latest = latest_price_change(summary, price)
+    return latest.select("cloud", "accelerator_model", "latest_date", "latest_price", "change_pct",
+                         hourly_label("latest_price").alias("price_label"),
+                         change_label("change_pct").alias("change_label"),
+                         direction("change_pct").alias("direction"))
+
+
+def price_table(summary: DataFrame, model: str = "H100", pricing_type: str = "ondemand") -> DataFrame:
+    """The chart's data table: Date, Cloud, Model and 'Price/Hour' as text,
+    ordered by cloud and date."""
+    series = price_series(summary, model, pricing_type)
+    return series.select(F.date_format("date", "yyyy-MM-dd").alias("Date"), F.col("cloud").alias("Cloud"),
+                         F.col("accelerator_model").alias("Model"), price_label("price").alias("Price/Hour"),
+                         "price").orderBy("Cloud", "Date").drop("price")

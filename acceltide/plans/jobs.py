@@ -232,6 +232,14 @@ def available_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.available_models(daily_summary(spark, tables_dir))
 
 
+def price_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dash.price_cards(daily_summary(spark, tables_dir))
+
+
+def price_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dash.price_table(daily_summary(spark, tables_dir))
+
+
 def top_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.top_discounts(daily_summary(spark, tables_dir))
 

@@ -248,7 +248,7 @@ typed_ticks AS (
 ),
 distinct_ticks AS (
   SELECT region, availability_zone, instance_type, product_description, tick_time,
-    arg_max(spot_price, (fetched_at, spot_price IS NOT NULL, coalesce(spot_price, -1e308))) AS spot_price,
+    arg_max_null(spot_price, (fetched_at, spot_price IS NOT NULL, coalesce(spot_price, -1e308))) AS spot_price,
     min(fetched_at) AS first_fetched_at, count(*) AS fetch_count
   FROM typed_ticks GROUP BY ALL
 )"""

@@ -1,4 +1,5 @@
-"""Each table job against its reference SQL in DuckDB, on the sf0.01 tables."""
+"""Each table job against its reference SQL in DuckDB, on the sf0.01 tables
+and on the small tables with NULLs, repeated rows and repeated keys."""
 
 import os
 
@@ -10,19 +11,19 @@ from acceltide.plans.oracle import oracle_queries
 from .compare import diff, duckdb_tables
 
 QUERIES = oracle_queries()
+DATASETS = ["sf0.01", "odd"]
+_cons = {}
 
 
-@pytest.fixture(scope="module")
-def tables_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="module")
-def con(tables_dir):
-    return duckdb_tables(tables_dir)
+def connection(tables_dir):
+    if tables_dir not in _cons:
+        _cons[tables_dir] = duckdb_tables(tables_dir)
+    return _cons[tables_dir]
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_sql(spark, con, tables_dir, name):
+def test_job_matches_sql(spark, name, dataset):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     df = getattr(jobs, name)(spark, tables_dir)
-    assert diff(df, con, QUERIES[name], places=6) == ""
+    assert diff(df, connection(tables_dir), QUERIES[name], places=6) == ""

@@ -77,3 +77,20 @@ def test_available_models_default(spark):
         ("A100", True), ("T4", False)]
     s2 = s.unionByName(series(spark, [1.0], model="H100"))
     assert [r.accelerator_model for r in dash.available_models(s2).collect() if r.is_default] == ["H100"]
+
+
+def test_labels(spark):
+    from acceltide.functions.labels import change_label, headline_label, hourly_label, range_label
+    df = spark.createDataFrame([(12.29, 1500.0, 0.526, 12.5), (None, 12.4, None, -3.0)],
+                               "p double, big double, lo double, c double")
+    rows = df.select(hourly_label("p"), headline_label("big"), range_label("lo", "p"), change_label("c")).collect()
+    assert [tuple(r) for r in rows] == [("$12.29/hr", "$1.5K", "$0.526-$12.290", "12.5% ↑"),
+                                        ("N/A", "$12", "No pricing", "3.0% ↓")]
+
+
+def test_price_cards_and_table(spark):
+    s = series(spark, [4.0, 5.0])
+    card = dash.price_cards(s).first()
+    assert (card.price_label, card.change_label, card.direction) == ("$5.00/hr", "25.0% ↑", "up")
+    table = [tuple(r) for r in dash.price_table(s).collect()]
+    assert table == [("2024-01-01", "aws", "H100", "$4.00"), ("2024-01-02", "aws", "H100", "$5.00")]
