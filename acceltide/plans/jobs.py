@@ -24,7 +24,7 @@ from acceltide.operators.summary import approx_price_summary as approx_summary
 from acceltide.operators.timeseries import stress_components as components
 from acceltide.operators.timeseries import stress_index as stress
 from acceltide.plans import summary_plan as plan
-from acceltide.session import shared_work_dir
+from acceltide.session import materialize, shared_work_dir
 from acceltide.sources import sinks
 from acceltide.sources.catalogs import read_aws_offers as flatten_offers
 from acceltide.sources.catalogs import read_azure_items as flatten_azure
@@ -420,9 +420,8 @@ def approx_daily_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_spot_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed daily spot rows completed with rate-card estimates."""
     observed = sp.collect_spot_daily(ticks(spark, tables_dir))
-    if spark.sparkContext.getCheckpointDir():
-        # Read twice below (day range, then gaps): cut the lineage once.
-        observed = observed.checkpoint()
+    # Read twice below (day range, then gaps): stored once when possible.
+    observed = materialize(observed)
     first, last = observed.agg(F.min("date"), F.max("date")).first()
     if first is None:
         first = last = "1970-01-01"

@@ -14,6 +14,7 @@ from acceltide.operators.quality import validate_ondemand
 from acceltide.plans import jobs
 from acceltide.plans import summary_plan as plan
 from acceltide.sources import sinks
+from acceltide.session import materialize
 from acceltide.sources.ondemand import OBSERVATION_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -88,7 +89,7 @@ def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-of-run text report over cleaned on-demand data: overview,
     model frequencies, price statistics per cloud and model, and regional
     coverage, as (section, line, text) rows in reading order."""
-    cleaned = plan.clean_ondemand(jobs.ondemand_obs(spark, tables_dir))
+    cleaned = materialize(plan.clean_ondemand(jobs.ondemand_obs(spark, tables_dir)))
     overview = rep.dataset_overview(cleaned)
     freq = rep.model_frequency(cleaned)
     stats = rep.model_price_stats(cleaned)
@@ -125,7 +126,8 @@ def forecast_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estimate_missing_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spot medians estimated for AWS summary rows without spot data."""
-    return fc.estimate_missing_spot(jobs.daily_summary(spark, tables_dir))
+    aws = materialize(jobs.daily_summary(spark, tables_dir).filter("cloud = 'aws'"))
+    return fc.estimate_missing_spot(aws)
 
 
 def check_cloud_labels_or_fail(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from acceltide.operators.merge import attach_stress, merge_spot
+from acceltide.operators.merge import merge_spot
 from acceltide.operators.quality import (SUMMARY_KEY, clean_prices, drop_invalid_prices, drop_null_keys,
                                          kept_counts)
 from acceltide.operators.quantiles import value_counts
 from acceltide.operators.summary import summary_from_counts
-from acceltide.operators.timeseries import stress_index
+from acceltide.operators.timeseries import with_stress
 from acceltide.sources.summary_io import SUMMARY_COLUMNS
 from acceltide.sources.tables import ONDEMAND_REQUIRED, SPOT_REQUIRED, require_columns
 
@@ -57,17 +57,17 @@ def build_summary(ondemand_obs: DataFrame, spot_obs: DataFrame | None = None) ->
     """Clean, summarise, merge spot and attach the stress index.
 
     Inputs are typed observations (``read_ondemand`` and ``read_spot``). One
-    lazy plan: the IQR aggregate and grouping-sets aggregate of each branch,
-    the spot join, the series window and the stress join. An input that
-    cleaning empties gives an empty table of the same layout.
+    lazy plan without repeated branches: per input one raw shuffle of price
+    counts, exact quantiles on those counts, the spot join on the compact
+    summaries, then the series windows. An input that cleaning empties gives
+    an empty table of the same layout.
     """
     require_columns(ondemand_obs, ONDEMAND_REQUIRED + ["date"], "on-demand observations")
     if spot_obs is not None:
         require_columns(spot_obs, SPOT_REQUIRED + ["date"], "spot observations")
     od = ondemand_summary(ondemand_obs)
     spot = spot_price_summary(spot_obs if spot_obs is not None else _empty_spot(ondemand_obs))
-    merged = merge_spot(od, spot)
-    return attach_stress(merged, stress_index(od)).select(*SUMMARY_COLUMNS)
+    return with_stress(merge_spot(od, spot)).select(*SUMMARY_COLUMNS)
 
 
 def _empty_spot(like: DataFrame) -> DataFrame:

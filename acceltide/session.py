@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 # Settings every job relies on: UTC day boundaries, AQE for runtime join and
 # partition decisions, dynamic partition overwrite for idempotent day rewrites.
@@ -63,6 +66,17 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once below the shared checkpoint folder and cut its
+    lineage, for results that several branches of one job read. Without a
+    checkpoint folder the DataFrame is returned as it is (and recomputed per
+    branch)."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    log.info("no checkpoint folder set; a shared input is recomputed per branch")
+    return df
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set.
 

@@ -16,9 +16,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acceltide.operators.merge import attach_stress
 from acceltide.operators.quality import high_price_alerts
-from acceltide.operators.timeseries import stress_index
+from acceltide.operators.timeseries import with_stress
 from acceltide.plans.summary_plan import merged_summary
 from acceltide.sources.ondemand import LANDED_ONDEMAND_SCHEMA, OBSERVATION_COLUMNS, read_ondemand
 from acceltide.sources.sinks import write_partitions, write_summary
@@ -60,7 +59,7 @@ def refresh_summary(spark: SparkSession, ondemand_landing: str, spot_landing: st
                     write_partitions(merged_summary(od_rows, spot_rows), base_dir, ["date"])
             if path_exists(spark, base_dir):
                 base = spark.read.parquet(base_dir)
-                write_summary(attach_stress(base, stress_index(base)).select(*SUMMARY_COLUMNS), summary_dir)
+                write_summary(with_stress(base).select(*SUMMARY_COLUMNS), summary_dir)
         return process
 
     for kind, landing, schema, reader, _columns in feeds:
