@@ -27,9 +27,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table from a folder of tables.
 
-    Landed times are UTC wall-clock values; top-level timestamps stored
-    without a zone are read as UTC instants (the session zone is UTC), so
+    Landed times are UTC wall-clock values. The session time zone is pinned
+    to UTC (day boundaries, parsing and formatting depend on it), and
+    top-level timestamps stored without a zone are read as UTC instants, so
     date and interval arithmetic treat every time the same way."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return as_utc_instants(spark.read.parquet(table_path(tables_dir, name)))
 
 
