@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import is_finite, round_half_even
 from acceltide.functions.rules import MAIN_GPU_MODELS
-from acceltide.operators.quantiles import LERP, group_quantiles
+from acceltide.operators.quantiles import LERP, MIDPOINT, group_quantiles
 from acceltide.operators.summary import ALL_REGION
 
 
@@ -239,3 +239,16 @@ def schema_drift(landed: DataFrame, family, family_columns: dict) -> DataFrame:
         known = cond if known is None else known | cond
     return long.filter(~F.coalesce(known, F.lit(False)) & (F.col("non_null_rows") > 0)).select(
         "source_file", "column_name", F.col("non_null_rows").cast("bigint").alias("non_null_rows"))
+
+
+def spot_discount_by_region(summary: DataFrame) -> DataFrame:
+    """Where spot capacity is cheapest: per cloud, region and model, the days
+    with a spot discount and the median, lowest and highest discount over
+    those days (regional rows; the per-cloud 'ALL' rows form their own
+    region)."""
+    rows = summary.filter(F.col("spot_discount_median").isNotNull())
+    keys = ["cloud", "region", "accelerator_model"]
+    q = group_quantiles(rows, keys, "spot_discount_median", [("median_discount", 0.5, MIDPOINT)], "days_with_spot")
+    extremes = rows.groupBy(*keys).agg(F.min("spot_discount_median").alias("min_discount"),
+                                       F.max("spot_discount_median").alias("max_discount"))
+    return q.join(extremes, keys).select(*keys, "days_with_spot", "median_discount", "min_discount", "max_discount")

@@ -279,6 +279,10 @@ def stress_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.stress_audit(daily_summary(spark, tables_dir))
 
 
+def spot_discount_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.spot_discount_by_region(daily_summary(spark, tables_dir))
+
+
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.dataset_overview(clean_ondemand(spark, tables_dir))
 

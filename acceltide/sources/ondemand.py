@@ -63,8 +63,8 @@ def read_ondemand(landed: DataFrame) -> DataFrame:
     One row per input row (repeated rows stay). The cloud comes from the file
     family when absent; legacy AWS and Azure rows, which carry ``gpu_model``,
     ``num_gpus`` and ``price_per_gpu_hour`` instead of the accelerator columns,
-    are upgraded; NaN prices become NULL while infinities stay for validation
-    to judge. ``date`` is the UTC day of the parsed collection time.
+    are upgraded; NaN prices become NULL while infinities stay, so that
+    validation can reject them. ``date`` is the UTC day of the parsed collection time.
     """
     require_columns(landed, ["source_file", "timestamp_utc", "region"], "on-demand history")
     known = set(ONDEMAND_REQUIRED) | set(ONDEMAND_OPTIONAL) | {"source_file"}

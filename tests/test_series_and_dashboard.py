@@ -94,3 +94,19 @@ def test_price_cards_and_table(spark):
     assert (card.price_label, card.change_label, card.direction) == ("$5.00/hr", "25.0% ↑", "up")
     table = [tuple(r) for r in dash.price_table(s).collect()]
     assert table == [("2024-01-01", "aws", "H100", "$4.00"), ("2024-01-02", "aws", "H100", "$5.00")]
+
+
+def test_spot_discount_by_region_matches_pandas(spark):
+    import pandas as pd
+
+    from acceltide.operators.reports import spot_discount_by_region
+    rows = [(START + dt.timedelta(days=i), "aws", r, "GPU", "H100", 3.0, 1.0, d, 0.0)
+            for i, (r, d) in enumerate([("us-east-1", 0.5), ("us-east-1", 0.7), ("us-east-1", 0.6),
+                                        ("us-east-1", 0.9), ("eu-west-1", -0.2), ("eu-west-1", None)])]
+    df = spark.createDataFrame(rows, COLS)
+    got = {r.region: r for r in spot_discount_by_region(df).collect()}
+    pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in COLS.split(", ")]).dropna(subset=["spot_discount_median"])
+    for region, g in pdf.groupby("region"):
+        r = got[region]
+        assert (r.days_with_spot, r.median_discount, r.min_discount, r.max_discount) == (
+            len(g), g.spot_discount_median.median(), g.spot_discount_median.min(), g.spot_discount_median.max())
