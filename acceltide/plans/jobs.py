@@ -142,9 +142,17 @@ def validate_spot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.validate_spot(spot_obs(spark, tables_dir))
 
 
-def high_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-demand rows priced above 200 per accelerator-hour, before cleaning."""
-    return q.high_price_alerts(ondemand_obs(spark, tables_dir))
+def high_price_alerts(spark: SparkSession, tables_dir: str,
+                      threshold: float = q.HIGH_PRICE_THRESHOLD) -> DataFrame:
+    """On-demand rows priced above 200 per accelerator-hour, before cleaning.
+
+    A row can only qualify if one of its raw price columns exceeds the
+    threshold, so that weaker test is applied first, where the Parquet scan
+    can use it to skip row groups."""
+    landed = load_table(spark, tables_dir, "ondemand_history")
+    t = F.lit(threshold)
+    maybe = (F.col("price_per_accel_hour") > t) | (F.col("price_per_gpu_hour") > t)
+    return q.high_price_alerts(type_ondemand(landed.filter(maybe)), threshold=threshold)
 
 
 def check_cloud_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
