@@ -125,3 +125,23 @@ def test_gcp_regions_and_units(spark):
     assert got == [("a", "europe-west4", 2.5), ("a", "us-east1", 2.5), ("b", "global", 2.5)]
     flat = {r.sku_id: (r.unit_price, r.tier_count) for r in read_gcp_skus(pages).collect()}
     assert flat["a"] == (2.5, 1)
+
+
+def test_sku_price_changes_and_join_audit(spark):
+    attrs = "struct<instanceType:string,location:string,tenancy:string,operatingSystem:string," \
+            "preInstalledSw:string,capacitystatus:string,gpu:string,vcpu:string,memory:string,licenseModel:string>"
+    a = ("g5.xlarge", "US East (N. Virginia)", "Shared", "Linux", None, None, None, None, None, None)
+    # Made-up publications of one region: the price moves once, then stays; sku9 has no terms.
+    pubs = [("f1", T0, "1.0"), ("f2", T0 + dt.timedelta(days=30), "1.2"), ("f3", T0 + dt.timedelta(days=60), "1.2")]
+    products = spark.createDataFrame(
+        [(f, "us-east-1", t, "sku1", "Compute Instance", a) for f, t, _ in pubs]
+        + [("f1", "us-east-1", T0, "sku9", "Compute Instance", a)],
+        f"offer_file string, region_code string, published_at timestamp, sku string, product_family string, attributes {attrs}")
+    terms = spark.createDataFrame(
+        [(f, "sku1", "t", 0, [("r", "Hrs", "d", usd)]) for f, _, usd in pubs] + [("f2", "ghost", "t", 0, [("r", "Hrs", "d", "1")])],
+        f"offer_file string, sku string, term_code string, term_pos int, price_dimensions array<{DIM}>")
+    changes = cat.sku_price_changes(products, terms).collect()
+    assert [(r.offer_file, r.previous_price, r.price, round(r.change_pct, 6)) for r in changes] == [("f2", 1.0, 1.2, 20.0)]
+    audit = {r.offer_file: (r.products, r.products_without_terms, r.orphan_terms)
+             for r in cat.offer_join_audit(products, terms).collect()}
+    assert audit == {"f1": (2, 1, 0), "f2": (1, 0, 1), "f3": (1, 0, 0)}
