@@ -9,6 +9,41 @@ the same rules, not how the jobs run.
 
 from __future__ import annotations
 
+from acceltide.functions.rules import AWS_PREFIX_RULES, AZURE_SKU_RULES, GCP_GPU_TOKENS, GCP_TPU_TOKENS
+
+
+def _case(branches, default="NULL") -> str:
+    return "CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v in branches) + f" ELSE {default} END"
+
+
+def aws_class_sql(c: str) -> tuple[str, str]:
+    """(model, count) CASE expressions of the AWS prefix rules over column ``c``."""
+    conds = [f"starts_with(lower({c}), '{p}')" for p, _, _ in AWS_PREFIX_RULES]
+    return (_case([(x, f"'{m}'") for x, (_, m, _) in zip(conds, AWS_PREFIX_RULES)]),
+            _case([(x, f"{n}") for x, (_, _, n) in zip(conds, AWS_PREFIX_RULES)], "0.0"))
+
+
+def azure_class_sql(c: str) -> tuple[str, str]:
+    """(model, count) CASE expressions of the Azure exact-then-contained rules."""
+    name = f"replace(lower({c}), 'standard_', '')"
+    word = f"regexp_extract({name}, '\\S+', 0)"
+    conds = ([f"{name} = '{p}'" for p, _, _ in AZURE_SKU_RULES]
+             + [f"contains({word}, '{p}')" for p, _, _ in AZURE_SKU_RULES])
+    outs = AZURE_SKU_RULES + AZURE_SKU_RULES
+    return (_case([(x, f"'{m}'") for x, (_, m, _) in zip(conds, outs)]),
+            _case([(x, f"{n}") for x, (_, _, n) in zip(conds, outs)], "0.0"))
+
+
+def gcp_class_sql(desc: str, family: str) -> tuple[str, str]:
+    """(type, model) CASE expressions of the gated GCP rules."""
+    d, f = f"lower({desc})", f"coalesce(lower({family}), '')"
+    tpu = f"(contains({d}, 'tpu') OR contains({f}, 'tpu'))"
+    gpu = f"(contains({d}, 'nvidia') OR contains({d}, 'gpu'))"
+    branches = ([(f"{tpu} AND contains({d}, '{t}')", ("'TPU'", f"'TPU{t}'")) for t in GCP_TPU_TOKENS]
+                + [(f"{gpu} AND contains({d}, '{t}')", ("'GPU'", f"'{t.split()[-1].upper()}'"))
+                   for t in GCP_GPU_TOKENS])
+    return (_case([(c, v[0]) for c, v in branches]), _case([(c, v[1]) for c, v in branches]))
+
 
 def quantile_ctes(name: str, source: str, keys: list[str], value: str, specs) -> str:
     """CTEs ``<name>_vc``, ``<name>_rk`` and ``<name>``: per group the row
@@ -297,6 +332,23 @@ daily_spot AS (
 )"""
 
 
+# Each SKU's first non-zero term price, in document order.
+FIRST_USD_PRICE_SQL = r"""
+usd_terms AS (
+  SELECT offer_file, sku, term_code, term_pos,
+    list_filter(list_transform(price_dimensions, lambda d:
+      CASE WHEN regexp_matches(trim(d.usd), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+           THEN TRY_CAST(trim(d.usd) AS DOUBLE) END), lambda x: x IS NOT NULL)[1] AS price
+  FROM aws_offer_terms
+),
+first_usd AS (
+  SELECT offer_file, sku,
+    arg_min(term_code, term_pos) FILTER (WHERE price IS NOT NULL AND price <> 0) AS term_code,
+    arg_min(price, term_pos) FILTER (WHERE price IS NOT NULL AND price <> 0) AS price
+  FROM usd_terms GROUP BY offer_file, sku
+)"""
+
+
 def _with(ctes: str, select: str) -> str:
     return "WITH " + ctes.strip() + "\n" + select
 
@@ -485,16 +537,7 @@ def oracle_queries() -> dict[str, str]:
                  AND TRY_CAST(trim(spot_price) AS DOUBLE) = 0) AS zero_price_rows,
               count(*) - count(DISTINCT (availability_zone, product_description, tick_time)) AS repeated_rows
             FROM spot_ticks GROUP BY region, instance_type"""),
-        "first_usd_price": """WITH dims AS (
-              SELECT offer_file, sku, term_code, term_pos,
-                list_filter(list_transform(price_dimensions, lambda d:
-                  CASE WHEN regexp_matches(trim(d.usd), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
-                       THEN TRY_CAST(trim(d.usd) AS DOUBLE) END), lambda x: x IS NOT NULL)[1] AS price
-              FROM aws_offer_terms)
-            SELECT offer_file, sku,
-              arg_min(term_code, term_pos) FILTER (WHERE price IS NOT NULL AND price <> 0) AS term_code,
-              arg_min(price, term_pos) FILTER (WHERE price IS NOT NULL AND price <> 0) AS price
-            FROM dims GROUP BY offer_file, sku""",
+        "first_usd_price": _with(FIRST_USD_PRICE_SQL, "SELECT * FROM first_usd"),
         "classify_aws_catalog": """SELECT instance_type,
               CASE WHEN m IS NOT NULL THEN 'GPU' END AS accelerator_type, m AS accelerator_model,
               """ + AWS_COUNT_SQL.format(c="instance_type") + """ AS accelerator_count
@@ -530,4 +573,96 @@ def oracle_queries() -> dict[str, str]:
             GROUP BY ALL
             HAVING count(*) FILTER (WHERE pricing_type = 'spot') > 0
                AND count(*) FILTER (WHERE pricing_type = 'spot_estimated') > 0"""),
+        **catalog_queries(),
+    }
+
+
+def catalog_queries() -> dict[str, str]:
+    """Reference SQL for catalog flattening, classification and collection."""
+    aws_m, aws_n = aws_class_sql("instance_type")
+    az_m, az_n = azure_class_sql("skuName")
+    az_m2, az_n2 = azure_class_sql("sku_name")
+    g_t, g_m = gcp_class_sql("description", "resource_family")
+    unit = "coalesce(CASE WHEN regexp_matches(trim(tier.unitPrice.units), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') " \
+           "THEN TRY_CAST(trim(tier.unitPrice.units) AS DOUBLE) END, 0) + coalesce(CAST(tier.unitPrice.nanos AS DOUBLE), 0) / 1e9"
+    gcp_rows = f"""
+gcp_skus AS (
+  SELECT page_token, fetched_at, CAST(pos AS INTEGER) AS sku_pos, s.skuId AS sku_id, s.description AS description,
+    s.category.resourceFamily AS resource_family, s.category.resourceGroup AS resource_group,
+    s.category.usageType AS usage_type, s.serviceRegions AS service_regions,
+    s.pricingInfo[1].pricingExpression AS pe
+  FROM (SELECT page_token, fetched_at, generate_subscripts(skus, 1) - 1 AS pos, unnest(skus) AS s FROM gcp_sku_pages)
+),
+gcp_tiers AS (SELECT *, pe.tieredRates[1] AS tier FROM gcp_skus)"""
+    return {
+        "read_gcp_skus": _with(gcp_rows, f"""SELECT page_token, sku_pos, fetched_at, sku_id, description,
+              resource_family, resource_group, usage_type, service_regions, pe.usageUnit AS usage_unit,
+              pe.displayQuantity AS display_quantity, tier.unitPrice.currencyCode AS currency,
+              CASE WHEN tier IS NOT NULL THEN {unit} END AS unit_price,
+              CAST(coalesce(len(pe.tieredRates), 0) AS INTEGER) AS tier_count
+            FROM gcp_tiers"""),
+        "classify_gcp_catalog": f"""SELECT description, resource_family, {g_t} AS accelerator_type,
+              {g_m} AS accelerator_model, CASE WHEN {g_m} IS NULL THEN 0.0 ELSE 1.0 END AS accelerator_count
+            FROM (SELECT DISTINCT s.description AS description, s.category.resourceFamily AS resource_family
+                  FROM (SELECT unnest(skus) AS s FROM gcp_sku_pages)) WHERE description IS NOT NULL""",
+        "classify_azure_catalog": f"""SELECT sku_name, CASE WHEN {az_m2} IS NOT NULL THEN 'GPU' END AS accelerator_type,
+              {az_m2} AS accelerator_model, {az_n2} AS accelerator_count
+            FROM (SELECT DISTINCT it.skuName AS sku_name FROM (SELECT unnest(items) AS it FROM azure_price_pages))
+            WHERE sku_name IS NOT NULL""",
+        "collect_gcp_ondemand": _with(gcp_rows + f""",
+gcp_priced AS (
+  SELECT page_token, fetched_at, sku_id, description AS machine_type, resource_family, pe.usageUnit AS usage_unit,
+    {g_t} AS accelerator_type, {g_m} AS accelerator_model,
+    ({unit}) * coalesce(pe.displayQuantity, 1.0) AS price, service_regions
+  FROM gcp_tiers
+  WHERE tier IS NOT NULL AND tier.unitPrice.currencyCode = 'USD'
+    AND coalesce(contains(lower(pe.usageUnit), 'hour'), false) AND ({unit}) > 0
+)""", """SELECT page_token, sku_id, region, fetched_at AS timestamp_utc, CAST(fetched_at AS DATE) AS date, 'gcp' AS cloud,
+              machine_type, accelerator_type, accelerator_model, 1.0 AS accelerator_count,
+              price AS price_hour_ondemand, price AS price_per_accel_hour, usage_unit, resource_family
+            FROM (SELECT *, lower(unnest(coalesce(service_regions, ['global']))) AS region FROM gcp_priced
+                  WHERE accelerator_model IS NOT NULL)
+            WHERE isfinite(price) AND price > 0 AND region IS NOT NULL"""),
+        "collect_azure_ondemand": f"""SELECT * FROM (
+            SELECT page_url, meterId AS meter_id, fetched_at AS timestamp_utc, CAST(fetched_at AS DATE) AS date,
+              'azure' AS cloud,
+              lower(replace(CASE WHEN location IS NULL OR location = '' THEN armRegionName ELSE location END, ' ', '')) AS region,
+              skuName AS vm_sku, 'GPU' AS accelerator_type, {az_m} AS accelerator_model, {az_n} AS accelerator_count,
+              unitPrice AS price_hour_payg, unitPrice / nullif({az_n}, 0) AS price_per_accel_hour
+            FROM (SELECT page_url, fetched_at, unnest(items, recursive := true) FROM azure_price_pages)
+            WHERE serviceFamily = 'Compute' AND serviceName = 'Virtual Machines' AND "type" = 'Consumption'
+              AND currencyCode = 'USD' AND (contains(skuName, 'NC') OR contains(skuName, 'ND') OR contains(skuName, 'NV'))
+              AND unitPrice IS NOT NULL AND unitPrice <> 0)
+          WHERE accelerator_model IS NOT NULL AND accelerator_count > 0 AND isfinite(price_per_accel_hour)
+            AND price_per_accel_hour > 0 AND region IS NOT NULL""",
+        "collect_aws_ondemand": _with(FIRST_USD_PRICE_SQL + f""",
+aws_products AS (
+  SELECT offer_file, sku, region_code, published_at, attributes.instanceType AS instance_type,
+    attributes.location AS location
+  FROM aws_offer_products
+  WHERE lower(attributes.tenancy) = 'shared' AND lower(attributes.operatingSystem) = 'linux'
+),
+aws_kept AS (
+  SELECT p.*, {aws_m} AS accelerator_model, {aws_n} AS accelerator_count
+  FROM aws_products p LEFT JOIN aws_locations l ON lower(p.location) = lower(l.location)
+  WHERE coalesce(l.region_code = p.region_code, false)
+     OR p.region_code NOT IN (SELECT region_code FROM aws_locations)
+)""", """SELECT k.offer_file, k.sku, k.published_at AS timestamp_utc, CAST(k.published_at AS DATE) AS date,
+              'aws' AS cloud, k.region_code AS region, k.instance_type, 'GPU' AS accelerator_type,
+              k.accelerator_model, k.accelerator_count, f.price AS price_hour_ondemand,
+              f.price / k.accelerator_count AS price_per_accel_hour
+            FROM aws_kept k JOIN first_usd f ON k.offer_file = f.offer_file AND k.sku = f.sku
+            WHERE k.accelerator_model IS NOT NULL AND f.price IS NOT NULL AND k.accelerator_count > 0
+              AND isfinite(f.price / k.accelerator_count) AND f.price / k.accelerator_count > 0"""),
+        "read_aws_offers": """SELECT p.offer_file, p.sku, t.term_code, CAST(t.pos - 1 AS INTEGER) AS dim_pos, p.region_code,
+              p.published_at, p.product_family, p.attributes.instanceType AS instance_type,
+              p.attributes.location AS location, p.attributes.tenancy AS tenancy,
+              p.attributes.operatingSystem AS operating_system, t.term_pos, t.d.rateCode AS rate_code,
+              t.d.unit AS unit, t.d.usd AS usd_text,
+              CASE WHEN regexp_matches(trim(t.d.usd), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+                   THEN TRY_CAST(trim(t.d.usd) AS DOUBLE) END AS usd
+            FROM aws_offer_products p
+            JOIN (SELECT offer_file, sku, term_code, term_pos, generate_subscripts(price_dimensions, 1) AS pos,
+                         unnest(price_dimensions) AS d FROM aws_offer_terms) t
+              ON p.offer_file = t.offer_file AND p.sku = t.sku""",
     }
