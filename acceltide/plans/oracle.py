@@ -273,21 +273,29 @@ summary AS (
 )"""
 
 # Typed spot ticks and their de-duplication.
-DISTINCT_TICKS_SQL = r"""
+TYPED_TICKS_SQL = r"""
 typed_ticks AS (
   SELECT region, availability_zone, instance_type, product_description,
     CASE WHEN regexp_matches(trim(spot_price), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
          THEN TRY_CAST(trim(spot_price) AS DOUBLE) END AS spot_price,
     CAST(tick_time AS TIMESTAMP) AS tick_time, CAST(fetched_at AS TIMESTAMP) AS fetched_at
   FROM spot_ticks
-),
+)"""
+
+
+def distinct_ticks_sql(source: str) -> str:
+    """CTE ``distinct_ticks`` over the typed tick rows of ``source``."""
+    return f"""
 distinct_ticks AS (
   SELECT region, availability_zone, instance_type, product_description, tick_time,
     arg_max_null(spot_price, (fetched_at, spot_price IS NOT NULL, coalesce(spot_price, -1e308))) AS spot_price,
     min(fetched_at) AS first_fetched_at, count(*) AS fetch_count
-  FROM typed_ticks GROUP BY ALL
+  FROM {source} GROUP BY ALL
 )"""
 
+
+DISTINCT_TICKS_SQL = TYPED_TICKS_SQL + "," + distinct_ticks_sql("typed_ticks")
+
 AWS_CLASS_SQL = r"""
 CASE WHEN starts_with(lower({c}), 'p3.') THEN 'V100' WHEN starts_with(lower({c}), 'p3dn.') THEN 'V100'
      WHEN starts_with(lower({c}), 'p4d.') THEN 'A100' WHEN starts_with(lower({c}), 'p4de.') THEN 'A100'
@@ -303,7 +311,7 @@ CASE WHEN starts_with(lower({c}), 'p3.') THEN 1.0 WHEN starts_with(lower({c}), '
      WHEN starts_with(lower({c}), 'g6e.') THEN 1.0 WHEN starts_with(lower({c}), 'p5e.') THEN 8.0
      ELSE 0.0 END"""
 
-DAILY_SPOT_SQL = DISTINCT_TICKS_SQL + r""",
+DAILY_SPOT_CHAIN_SQL = r"""
 tracked AS (
   SELECT * FROM distinct_ticks
   WHERE spot_price IS NOT NULL AND product_description = 'Linux/UNIX'
@@ -329,8 +337,13 @@ daily_spot AS (
     price_hour_spot / nullif(""" + AWS_COUNT_SQL.format(c="instance_type") + r""", 0) AS price_per_accel_hour_spot,
     availability_zone, spot_timestamp, num_samples
   FROM daily_agg
+),
+daily_spot_kept AS (
+  SELECT * FROM daily_spot WHERE accelerator_count > 0 AND price_hour_spot > 0 AND price_per_accel_hour_spot > 0
 )"""
 
+DAILY_SPOT_SQL = DISTINCT_TICKS_SQL + "," + DAILY_SPOT_CHAIN_SQL
+
 
 # Each SKU's first non-zero term price, in document order.
 FIRST_USD_PRICE_SQL = r"""
@@ -521,8 +534,7 @@ def oracle_queries() -> dict[str, str]:
         "read_spot_ticks": _with(DISTINCT_TICKS_SQL, """SELECT region, availability_zone, instance_type,
             product_description, spot_price, tick_time, fetched_at FROM typed_ticks"""),
         "dedupe_spot_ticks": _with(DISTINCT_TICKS_SQL, "SELECT * FROM distinct_ticks"),
-        "collect_aws_spot_daily": _with(DAILY_SPOT_SQL, """SELECT * FROM daily_spot
-            WHERE accelerator_count > 0 AND price_hour_spot > 0 AND price_per_accel_hour_spot > 0"""),
+        "collect_aws_spot_daily": _with(DAILY_SPOT_SQL, "SELECT * FROM daily_spot_kept"),
         "late_tick_report": _with(DISTINCT_TICKS_SQL, """SELECT CAST(tick_time AS DATE) AS date, region,
               count(*) AS late_ticks,
               max(epoch_us(first_fetched_at) - epoch_us(tick_time)) / 3.6e9 AS max_delay_hours
@@ -574,6 +586,7 @@ def oracle_queries() -> dict[str, str]:
             HAVING count(*) FILTER (WHERE pricing_type = 'spot') > 0
                AND count(*) FILTER (WHERE pricing_type = 'spot_estimated') > 0"""),
         **catalog_queries(),
+        **spot_and_label_queries(),
     }
 
 
@@ -666,3 +679,57 @@ aws_kept AS (
                          unnest(price_dimensions) AS d FROM aws_offer_terms) t
               ON p.offer_file = t.offer_file AND p.sku = t.sku""",
     }
+
+
+DAILY_COLUMNS = ("region, instance_type, date, timestamp_utc, cloud, pricing_type, accelerator_type, "
+                 "accelerator_model, accelerator_count, price_hour_spot, price_per_accel_hour_spot, "
+                 "availability_zone, spot_timestamp, num_samples")
+
+
+def spot_and_label_queries() -> dict[str, str]:
+    """Reference SQL for the lookback run, rate-card fill, label check and
+    regional discounts."""
+    card_m, card_n = aws_class_sql("instance_type")
+    lookback = TYPED_TICKS_SQL + """,
+lookback_end AS (SELECT CAST(CAST(max(tick_time) AS DATE) + 1 AS TIMESTAMP) AS end_ts FROM typed_ticks),
+window_rows AS (
+  SELECT t.* FROM typed_ticks t, lookback_end e
+  WHERE t.fetched_at <= e.end_ts AND t.tick_time >= e.end_ts - INTERVAL 7 DAY AND t.tick_time < e.end_ts
+),""" + distinct_ticks_sql("window_rows") + "," + DAILY_SPOT_CHAIN_SQL
+    fill = DAILY_SPOT_SQL + f""",
+fill_days AS (
+  SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM daily_spot_kept
+),
+fill_card AS (
+  SELECT instance_type, spot_price_hour, {card_m} AS accelerator_model, {card_n} AS accelerator_count
+  FROM spot_rate_card
+),
+fill_grid AS (
+  SELECT r.region, c.instance_type, d.date, c.spot_price_hour, c.accelerator_model, c.accelerator_count
+  FROM fill_card c CROSS JOIN (VALUES ('us-east-1'), ('us-west-2'), ('eu-west-1')) r(region) CROSS JOIN fill_days d
+  WHERE c.accelerator_model IS NOT NULL
+)"""
+    return {
+        "spot_lookback_run": _with(lookback, f"""SELECT {DAILY_COLUMNS} FROM daily_spot_kept, lookback_end
+            WHERE timestamp_utc >= end_ts - INTERVAL 7 DAY AND timestamp_utc < end_ts"""),
+        "fill_spot_estimates": _with(fill, f"""SELECT {DAILY_COLUMNS}, CAST(NULL AS VARCHAR) AS data_source FROM daily_spot_kept
+            UNION ALL
+            SELECT g.region, g.instance_type, g.date, CAST(g.date AS TIMESTAMP), 'aws', 'spot_estimated', 'GPU',
+              g.accelerator_model, g.accelerator_count, g.spot_price_hour, g.spot_price_hour / g.accelerator_count,
+              NULL, NULL, NULL, 'rate_card'
+            FROM fill_grid g ANTI JOIN daily_spot_kept o
+              ON o.region = g.region AND o.instance_type = g.instance_type AND o.date = g.date"""),
+        "check_cloud_labels": _with(TYPED_ONDEMAND_SQL, """SELECT source_file, family AS family_cloud, cloud, count(*) AS rows
+            FROM od_family
+            WHERE gpu_model IS NULL AND num_gpus IS NULL AND price_per_gpu_hour IS NULL
+              AND (cloud IS NULL OR cloud IS DISTINCT FROM family)
+            GROUP BY ALL"""),
+        "spot_discount_by_region": _with(SUMMARY_SQL + ",\n" + quantile_ctes(
+            "disc", "summary", ["cloud", "region", "accelerator_model"], "spot_discount_median",
+            [("median_discount", 0.5, "midpoint")]), """SELECT d.cloud, d.region, d.accelerator_model,
+              d.n AS days_with_spot, d.median_discount, e.min_discount, e.max_discount
+            FROM disc d JOIN (SELECT cloud, region, accelerator_model, min(spot_discount_median) AS min_discount,
+                                     max(spot_discount_median) AS max_discount
+                              FROM summary WHERE spot_discount_median IS NOT NULL GROUP BY ALL) e
+              ON d.cloud = e.cloud AND d.region = e.region AND d.accelerator_model = e.accelerator_model"""),
+    }
