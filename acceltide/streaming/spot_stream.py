@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from acceltide.functions.timestamps import utc_day
 from acceltide.operators import spot as sp
 from acceltide.sources.sinks import write_partitions
-from acceltide.sources.spot import TICK_KEY, TICK_SCHEMA, read_spot_ticks
+from acceltide.sources.spot import TICK_SCHEMA, read_spot_ticks
 from acceltide.streaming.files import landed_stream, path_exists, read_partitions, run_to_end
 
 BOARD_KEY = ["region", "availability_zone", "instance_type", "product_description"]
@@ -130,4 +130,4 @@ def store_ticks(spark: SparkSession, ticks: DataFrame, store: str) -> DataFrame:
     return sp.distinct_from_deliveries(spark.read.parquet(store))
 
 
-__all__ = ["stream_daily_spot", "stream_latest_spot_board", "store_ticks", "TICK_KEY"]
+__all__ = ["stream_daily_spot", "stream_latest_spot_board", "store_ticks"]

@@ -1,8 +1,4 @@
-import math
-
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from acceltide.functions.classify import classify_aws, classify_azure, classify_gcp
 from acceltide.functions.numeric import parse_decimal, round_half_even

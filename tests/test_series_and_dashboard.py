@@ -1,7 +1,5 @@
 import datetime as dt
 
-import pytest
-
 from acceltide.operators import dashboard as dash
 from acceltide.operators.timeseries import stress_components, stress_index
 

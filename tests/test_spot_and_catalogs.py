@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from acceltide.operators import catalogs as cat
 from acceltide.operators import spot as sp
 from acceltide.sources.catalogs import read_gcp_skus
