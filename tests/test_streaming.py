@@ -103,3 +103,16 @@ def test_price_alerts_restart_neither_drops_nor_repeats(spark, scratch):
     spark.createDataFrame(od[5:], LANDED_ONDEMAND_SCHEMA).coalesce(1).write.parquet(f"{scratch}/od/d001")
     out = stream_price_alerts(spark, f"{scratch}/od", f"{scratch}/alerts", f"{scratch}/ckpt")
     assert sorted(r.price_per_accel_hour for r in out.collect()) == [400.0, 400.0]
+
+
+def test_refresh_restart_between_deliveries_of_one_date(spark, scratch):
+    od = ondemand_rows()
+    # Day 1 arrives in two files with a stop in between; day 2 and a repeat of a row follow.
+    spark.createDataFrame(od[0:2], LANDED_ONDEMAND_SCHEMA).coalesce(1).write.parquet(f"{scratch}/od/d000")
+    refresh_summary(spark, f"{scratch}/od", f"{scratch}/spot", f"{scratch}/store", f"{scratch}/ckpt")
+    spark.createDataFrame(od[2:5], LANDED_ONDEMAND_SCHEMA).coalesce(1).write.parquet(f"{scratch}/od/d001")
+    spark.createDataFrame(od[5:] + od[:1], LANDED_ONDEMAND_SCHEMA).coalesce(1).write.parquet(f"{scratch}/od/d002")
+    out = refresh_summary(spark, f"{scratch}/od", f"{scratch}/spot", f"{scratch}/store", f"{scratch}/ckpt",
+                          max_files_per_trigger=1)
+    batch = build_summary(read_ondemand(spark.createDataFrame(od + od[:1], LANDED_ONDEMAND_SCHEMA)))
+    assert as_set(out, batch.columns) == as_set(batch, batch.columns)
