@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 # Settings every job relies on: UTC day boundaries, AQE for runtime join and
 # partition decisions, dynamic partition overwrite for idempotent day rewrites.
 DEFAULT_CONF = {
@@ -46,46 +43,44 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared folder for intermediate data.
 
-    Jobs that cut lineage or keep state write below it. The setting belongs to
-    the cluster; this raises when it is unset so no job silently falls back to
-    a machine-local folder.
+    This is the cluster's ``spark.checkpoint.dir``; where that is unset, a
+    folder below ``spark.sql.warehouse.dir``, which a cluster shares as well.
+    It raises when neither is set, so that no job falls back to a
+    machine-local folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError("set spark.checkpoint.dir or spark.sql.warehouse.dir to shared storage")
+    return f"{warehouse.rstrip('/')}/_work"
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared checkpoint root for one run."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder below the shared root for one run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` once below the shared checkpoint folder and cut its
-    lineage, for results that several branches of one job read. Without a
-    checkpoint folder the DataFrame is returned as it is (and recomputed per
-    branch)."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    log.info("no checkpoint folder set; a shared input is recomputed per branch")
-    return df
+    """Store ``df`` once in the shared folder and cut its lineage, for results
+    that several branches of one job read."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set.
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process did.
 
-    Meant for tests and single-machine runs; on a cluster the setting exists.
+    Needed where the package is run from a checkout; installed packages and
+    those sent with ``--py-files`` are found anyway.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    return root
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if folder not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, folder])
