@@ -36,7 +36,7 @@ def word_count(text: Column) -> Column:
 
 
 def text_groups(batches: Iterator[pa.RecordBatch], column: str,
-                most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+                most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most_bytes`` of text, which bounds
     the memory of vectorised steps; a longer text forms a slice of its own."""
     for batch in batches:

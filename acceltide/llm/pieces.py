@@ -26,7 +26,7 @@ class PieceEncoder:
 
     _of_path: dict[str, PieceEncoder] = {}
 
-    def __init__(self, path: str, most_kept: int = 1_500_000):
+    def __init__(self, path: str, most_kept: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]

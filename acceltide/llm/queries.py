@@ -11,12 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acceltide.llm.byte_repeats import remove_repeated_bytes
 from acceltide.llm.columns import word_count
 from acceltide.llm.decontaminate import benchmark_overlap
+from acceltide.llm.edit_counts import count_after_edits, token_trees
+from acceltide.llm.main_text import extract_main_text
 from acceltide.llm.mixing import mix_sources
 from acceltide.llm.near_duplicates import near_duplicates
+from acceltide.llm.neighbours import nearest_vectors
 from acceltide.llm.token_files import read_token_files, write_token_files
 from acceltide.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from acceltide.llm.word_repeats import remove_repeated_words
 from acceltide.session import share_package, shared_work_dir
 
 END_OF_TEXT = 2
@@ -92,3 +97,29 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word runs."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle=3, percent=85, bands=40)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones."""
+    return remove_repeated_bytes(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without runs of 20 words seen before."""
+    return remove_repeated_words(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_vectors(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def edited_token_counts(spark: SparkSession, docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Token counts of every document before and after its edits."""
+    share_package(spark)
+    return count_after_edits(token_trees(docs, tokenizer_path()), edits, tokenizer_path())
