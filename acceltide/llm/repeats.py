@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,10 @@ from acceltide.llm.columns import text_groups
 from acceltide.llm.word_hashes import BASE, mixed
 
 LOW = np.uint64((1 << 32) - 1)
-# Text per task in the two steps that are dealt out by anchor.
-TASK_BYTES = 12_000_000
+# Text whose anchors one task counts, and text whose stretches one task compares.
+COUNT_BYTES, COMPARE_BYTES = 32_000_000, 8_000_000
 # Units that a finder compares at once; stretches of one anchor stay together.
-FINDER_UNITS = 1_500_000
+FINDER_UNITS = 700_000
 
 
 @dataclass
@@ -124,16 +125,17 @@ def covered_by_repeats(docs: DataFrame, search: RepeatSearch, id_col: str, text_
     offsets (unsigned 32 bit) that cover all windows with an earlier copy, in
     no order, or NULL. Rows without an id take no part."""
     text = F.col(f"`{text_col}`")
+    # Both joins below use the same columns and key, so the texts are shuffled once.
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"),
                        F.xxhash64(F.col(f"`{id_col}`"), text).alias("row"))
-    known = rows.where("id is not null and text is not null")
-    buckets = int((known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES) + 1
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    counting, comparing = int(size // COUNT_BYTES) + 1, int(size // COMPARE_BYTES) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, "text"):
             doc, hashes, _, _ = anchors(*search.units_of(batch.column("text")), search)
             names, out = batch.column("row").to_numpy(), []
-            for bucket, part in _by_bucket((hashes % np.uint64(buckets)).astype(np.int64)):
+            for bucket, part in _by_bucket((hashes % np.uint64(counting)).astype(np.int64)):
                 owners, counts = np.unique(doc[part], return_counts=True)
                 out.append((bucket, (hashes[part] >> np.uint64(32)).astype("<u4").tobytes(),
                             names[owners].astype("<i8").tobytes(), counts.astype("<u4").tobytes()))
@@ -160,37 +162,57 @@ def covered_by_repeats(docs: DataFrame, search: RepeatSearch, id_col: str, text_
             doc, hashes, begin, end = doc[keep], hashes[keep], begin[keep], end[keep] + search.window
             small = (units if search.kind == "u1" else units >> np.uint64(32)).astype(search.kind)
             ids, names, out = batch.column("id").to_numpy(), batch.column("row").to_numpy(), []
-            for bucket, part in _by_bucket((hashes % np.uint64(buckets)).astype(np.int64)):
+            pack = zstandard.ZstdCompressor(level=1).compress
+            for bucket, part in _by_bucket((hashes % np.uint64(comparing)).astype(np.int64)):
+                owners, counts = np.unique(doc[part], return_counts=True)
                 stretches = b"".join(small[a:b].tobytes() for a, b in zip(begin[part].tolist(), end[part].tolist(), strict=True))
-                out.append((bucket, hashes[part].tobytes(), ids[doc[part]].astype("<i8").tobytes(),
-                            names[doc[part]].astype("<i8").tobytes(), (begin - first[doc])[part].astype("<u4").tobytes(),
-                            (end - begin)[part].astype("<u4").tobytes(), stretches))
+                out.append((bucket, *(pack(x) for x in (
+                    short[keep][part].astype("<u4").tobytes(), ids[owners].astype("<i8").tobytes(),
+                    names[owners].astype("<i8").tobytes(), counts.astype("<u4").tobytes(),
+                    (begin - first[doc])[part].astype("<u4").tobytes(), (end - begin)[part].astype("<u2").tobytes(), stretches))))
             yield _batch(sent, out)
 
     def compare(group: pa.Table) -> pa.Table:
-        hashes, ids, names, starts, sizes, units = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (
-            ("hashes", "<u8"), ("ids", "<i8"), ("names", "<i8"), ("starts", "<u4"), ("sizes", "<u4"), ("units", search.kind)))
-        found = _compare(hashes, ids, names, starts.astype(np.int64), sizes.astype(np.int64), units, search)
+        unpack = zstandard.ZstdDecompressor().decompress
+        hashes, ids, names, counts, starts, sizes, units = (
+            np.frombuffer(b"".join(unpack(x) for x in group.column(c).to_pylist()), t) for c, t in (
+                ("hashes", "<u4"), ("ids", "<i8"), ("names", "<i8"), ("counts", "<u4"), ("starts", "<u4"), ("sizes", "<u2"),
+                ("units", search.kind)))
+        found = _compare(hashes, np.repeat(ids, counts), np.repeat(names, counts), starts.astype(np.int64),
+                         sizes.astype(np.int64), units, search)
         return pa.Table.from_batches([_batch("id long, row long, parts binary", found)])
 
+    known = rows.where("id is not null and text is not null")
     lists = (known.mapInArrow(count, "bucket int, hashes binary, names binary, counts binary")
              .groupBy("bucket").applyInArrow(repeated, "row long, hashes binary")
              .groupBy("row").agg(F.collect_list("hashes").alias("hashes")))
-    sent = "bucket int, hashes binary, ids binary, names binary, starts binary, sizes binary, units binary"
-    parts = (known.join(lists, "row").select("id", "row", "text", "hashes").mapInArrow(send, sent)
+    sent = ("bucket int, hashes binary, ids binary, names binary, counts binary, starts binary, sizes binary, "
+            "units binary")
+    parts = (rows.join(lists, "row").select("id", "row", "text", "hashes").mapInArrow(send, sent)
              .groupBy("bucket").applyInArrow(compare, "id long, row long, parts binary")
-             .groupBy("id", "row").agg(F.collect_list("parts").alias("parts")))
-    return rows.join(parts, ["id", "row"], "left").select("id", "text", "parts")
+             .groupBy("row").agg(F.collect_list(F.struct("id", "parts")).alias("found")))
+    own = F.filter("found", lambda x: x["id"] == F.col("id"))["parts"]
+    return rows.join(parts, "row", "left").select("id", "text", own.alias("parts"))
+
+
+def _content_hashes(units: np.ndarray, begin: np.ndarray, sizes: np.ndarray, at_once: int = 10_000) -> np.ndarray:
+    """Hash of each stretch; some at a time, which keeps the arrays small."""
+    powers = np.cumprod(np.full(int(sizes.max(initial=0)) + 1, BASE))
+    out = np.zeros(len(begin), np.uint64)
+    for a in range(0, len(begin), at_once):
+        size, first = sizes[a:a + at_once], begin[a]
+        local = begin[a:a + at_once] - first
+        part = units[first:first + local[-1] + size[-1]].astype(np.uint64) + np.uint64(1)
+        part *= powers[np.arange(len(part)) - np.repeat(local, size)]
+        out[a:a + at_once] = mixed(np.add.reduceat(part, local) + size.astype(np.uint64))
+    return out
 
 
 def _compare(hashes: np.ndarray, ids: np.ndarray, names: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
              units: np.ndarray, search: RepeatSearch) -> list[tuple[int, int, bytes]]:
     """Covered parts of every row in one bucket of stretches."""
     begin = np.cumsum(sizes) - sizes
-    sums = np.zeros(len(units) + 1, np.uint64)
-    np.cumsum((units.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(len(units), BASE)), out=sums[1:])
-    back = np.cumprod(np.full(len(units) + 1, np.uint64(pow(int(BASE), -1, 1 << 64))))
-    content = mixed((sums[begin + sizes] - sums[begin]) * back[begin] + sizes.astype(np.uint64))
+    content = _content_hashes(units, begin, sizes)
     # Equal stretches side by side, the earliest first; all of an anchor's stretches in one run.
     order = np.lexsort((starts, ids, content, hashes))
     same = np.zeros(len(order), bool)
