@@ -74,22 +74,3 @@ def classify_gcp(description, resource_family, tpu_tokens=GCP_TPU_TOKENS,
                 + [("GPU", t.split()[-1].upper(), 1) for t in gpu_tokens])
     rule_no = F.when(d.isNull(), F.lit(0)).otherwise(_first_match(conditions))
     return _lookup(rule_no, outcomes)
-
-
-def classify_distinct(df, keys, classification: Column, name: str = "_c"):
-    """Attach ``classification`` (an expression over ``keys``) to every row by
-    classifying each distinct key once and joining the result back.
-
-    The distinct keys form a catalog-sized table (SKU names, descriptions),
-    so the rule chain runs once per name instead of once per row, and
-    adaptive execution broadcasts the small side after measuring it. Rows
-    with a NULL key get the no-match result."""
-    keys = list(keys)
-    classified = (df.select(*keys).distinct()
-                  .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], classification.alias(name)))
-    cond = None
-    for i, k in enumerate(keys):
-        c = df[k].eqNullSafe(classified[f"_k{i}"])
-        cond = c if cond is None else cond & c
-    joined = df.join(classified, cond, "left")
-    return joined.drop(*[f"_k{i}" for i in range(len(keys))])

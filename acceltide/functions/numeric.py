@@ -41,9 +41,14 @@ def valid_price(c) -> Column:
     return F.coalesce(is_finite(c) & (col_(c) > 0), F.lit(False))
 
 
+def stripped(c) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+
+
 def parse_decimal(c) -> Column:
     """Text trimmed of white space and read as a decimal number, else NULL."""
-    t = F.trim(col_(c))
+    t = stripped(c)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acceltide.functions.classify import (classify_aws, classify_azure, classify_distinct,
+from acceltide.functions.classify import (classify_aws, classify_azure,
                                           classify_gcp)
 from acceltide.functions.numeric import is_finite, parse_decimal, safe_divide
 from acceltide.functions.timestamps import utc_day
@@ -118,7 +118,7 @@ def collect_azure_ondemand(items: DataFrame) -> DataFrame:
     loc = F.col("location")
     region = F.lower(F.replace(F.when(loc.isNull() | (loc == ""), F.col("armRegionName")).otherwise(loc),
                                F.lit(" "), F.lit("")))
-    rows = classify_distinct(azure_gpu_items(items), ["skuName"], cls).filter(
+    rows = azure_gpu_items(items).withColumn("_c", cls).filter(
         F.col("_c.accelerator_model").isNotNull())
     count = F.col("_c.accelerator_count")
     out = rows.select(
@@ -141,9 +141,7 @@ def collect_gcp_ondemand(pages: DataFrame, hour_unit: str = "hour") -> DataFrame
     tier = F.get(expr["tieredRates"], 0)
     unit = expr["usageUnit"]
     amount = gcp_unit_price(tier) * F.coalesce(expr["displayQuantity"], F.lit(1.0))
-    skus = skus.select("*", F.col("s.description").alias("_desc"),
-                       F.col("s.category.resourceFamily").alias("_family"))
-    priced = (classify_distinct(skus, ["_desc", "_family"], classify_gcp(F.col("_desc"), F.col("_family")))
+    priced = (skus.withColumn("_c", classify_gcp("s.description", "s.category.resourceFamily"))
               .filter(F.col("_c.accelerator_model").isNotNull() & tier.isNotNull()
                       & (tier["unitPrice"]["currencyCode"] == "USD")
                       & F.coalesce(F.lower(unit).contains(hour_unit), F.lit(False))
@@ -228,3 +226,16 @@ def sku_price_changes(products: DataFrame, terms: DataFrame) -> DataFrame:
         "previous_published_at", "previous_price", "price",
         safe_divide(F.lit(100.0) * (F.col("price") - F.col("previous_price")), "previous_price")
         .alias("change_pct"))
+
+
+def offer_price_history(archive: DataFrame) -> DataFrame:
+    """Price of every archived product: that of its first term with a non-zero
+    price, where a term's price is its first dimension's that is a number. NULL
+    shows a gap."""
+    def first(values: F.Column) -> F.Column:
+        return F.get(values, F.lit(0))
+
+    of_term = F.transform("terms", lambda t: first(F.filter(
+        F.transform(t["priceDimensions"], lambda d: parse_decimal(d["usd"])), lambda p: p.isNotNull())))
+    return archive.select("region_code", "sku", "published_at", "offer_file", "product_family", "instance_type",
+                          first(F.filter(of_term, lambda p: p != 0)).alias("price"))

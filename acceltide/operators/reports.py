@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from acceltide.functions.numeric import is_finite, round_half_even
 from acceltide.functions.rules import MAIN_GPU_MODELS
@@ -225,16 +224,11 @@ def check_cloud_labels(landed: DataFrame, family) -> DataFrame:
 
 def schema_drift(landed: DataFrame, family, family_columns: dict) -> DataFrame:
     """Per file, columns outside its family's known layout that hold a value,
-    with the number of non-NULL values (NaN counts as missing). Counted per file first (one small
-    row per file), then unpivoted."""
+    with the number of non-NULL values. Counted per file first (one small row per
+    file), then unpivoted."""
     cols = [c for c in landed.columns if c != "source_file"]
-    doubles = {f.name for f in landed.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-
-    def present(c):
-        # NaN stands for a missing value, as everywhere else in the pipeline.
-        return F.count(F.when(~F.isnan(c), F.col(c))) if c in doubles else F.count(c)
     per_file = landed.groupBy("source_file", family.alias("_family")).agg(
-        *[present(c).alias(c) for c in cols])
+        *[F.count(c).alias(c) for c in cols])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null_rows"))
                       for c in cols])
     long = per_file.select("source_file", "_family", F.explode(pairs).alias("_p")).select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acceltide.functions.classify import classify_aws
-from acceltide.functions.numeric import DECIMAL_TEXT, parse_decimal, per_accelerator
+from acceltide.functions.numeric import DECIMAL_TEXT, parse_decimal, per_accelerator, stripped
 from acceltide.functions.rules import (TRACKED_SPOT_PRODUCT, TRACKED_SPOT_REGIONS,
                                        TRACKED_SPOT_TYPES)
 from acceltide.functions.timestamps import hours_between, midnight, utc_day
@@ -200,7 +200,7 @@ def tick_quality(raw_ticks: DataFrame) -> DataFrame:
     """Per region and instance type: rows, NULL, unreadable and zero prices,
     and rows repeating a tick key. Counted per tick key first, then summed,
     so both aggregates combine map-side."""
-    t = F.trim(F.col("spot_price"))
+    t = stripped("spot_price")
     readable = t.rlike(DECIMAL_TEXT)
     price = parse_decimal("spot_price")
     per_key = raw_ticks.groupBy(*TICK_KEY).agg(
@@ -264,3 +264,14 @@ def spot_estimate_overlap(spot_obs: DataFrame) -> DataFrame:
         F.percentile(F.when(est, p), 0.5).alias("estimated_price"))
     both = agg.filter((F.col("observed_rows") > 0) & (F.col("estimated_rows") > 0))
     return both.withColumn("ratio", F.col("estimated_price") / F.col("observed_price"))
+
+
+def region_breakdown(daily: DataFrame) -> DataFrame:
+    """Per region, what the latest day of the whole table holds. Regions whose
+    rows are all older are left out."""
+    latest = daily.agg(F.max("date").alias("date"))
+    price = "price_per_accel_hour_spot"
+    return daily.join(F.broadcast(latest), "date").groupBy("region", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array_join(F.array_sort(F.collect_set("accelerator_model")), ", ").alias("models"),
+        F.min(price).alias("min_price"), F.max(price).alias("max_price"))

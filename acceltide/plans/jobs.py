@@ -2,15 +2,12 @@
 
 Each function takes a SparkSession and the folder that holds the landed
 Parquet tables (``<name>.parquet``) and returns the job's result as a
-DataFrame. Jobs that must store a result write it below the cluster's shared
-checkpoint folder when one is configured and return the stored table, which
-also cuts the lineage for downstream readers.
+DataFrame. Jobs that store a result write it to ``out_path``, by default a new
+folder in the cluster's shared storage, and return the stored table.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +30,9 @@ from acceltide.sources.ondemand import FAMILY_COLUMNS, file_family
 from acceltide.sources.ondemand import read_ondemand as type_ondemand
 from acceltide.sources.spot import read_spot as type_spot
 from acceltide.sources.spot import read_spot_ticks as type_ticks
-from acceltide.sources.tables import load_table
-
-log = logging.getLogger(__name__)
-
-
-def shared_run_dir(spark: SparkSession, name: str) -> str | None:
-    """A new folder below the shared checkpoint folder, or None when unset."""
-    try:
-        return shared_work_dir(spark, name)
-    except RuntimeError:
-        log.warning("no shared checkpoint folder; %s is returned without being stored", name)
-        return None
-
+from acceltide.sources.tables import load_table, with_columns_if_missing
+from acceltide.streaming.files import path_exists
+from acceltide.streaming.spot_stream import store_ticks
 
 # ---------------------------------------------------------------- inputs
 
@@ -132,8 +119,7 @@ def quarantine_invalid_ondemand(spark: SparkSession, tables_dir: str,
     """Valid on-demand rows; invalid ones go to a quarantine table with the
     first failing rule."""
     valid, bad = q.validate_ondemand(ondemand_obs(spark, tables_dir))
-    if quarantine_path is not None:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode("overwrite").parquet(quarantine_path or shared_work_dir(spark, "quarantine"))
     return valid
 
 
@@ -149,7 +135,8 @@ def high_price_alerts(spark: SparkSession, tables_dir: str,
     A row can only qualify if one of its raw price columns exceeds the
     threshold, so that weaker test is applied first, where the Parquet scan
     can use it to skip row groups."""
-    landed = load_table(spark, tables_dir, "ondemand_history")
+    landed = with_columns_if_missing(load_table(spark, tables_dir, "ondemand_history"),
+                                     {"price_per_accel_hour": "double", "price_per_gpu_hour": "double"})
     t = F.lit(threshold)
     maybe = (F.col("price_per_accel_hour") > t) | (F.col("price_per_gpu_hour") > t)
     return q.high_price_alerts(type_ondemand(landed.filter(maybe)), threshold=threshold)
@@ -200,11 +187,9 @@ def stress_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_summary(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """The 14-column daily price summary. With ``out_path`` it is stored,
-    replacing the previous one whole, and the stored table is returned."""
+    """The 14-column daily price summary, which replaces the stored one whole."""
     summary = daily_summary(spark, tables_dir)
-    if out_path is None:
-        return summary
+    out_path = out_path or shared_work_dir(spark, "summary")
     sinks.write_summary(summary, out_path)
     return spark.read.parquet(out_path)
 
@@ -359,18 +344,27 @@ def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  load_table(spark, tables_dir, "aws_offer_terms"))
 
 
+def offer_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-demand price of every AWS SKU in every offer publication."""
+    return cat.offer_price_history(load_table(spark, tables_dir, "aws_offer_archive"))
+
+
 def aws_location_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.aws_location_mapping(load_table(spark, tables_dir, "aws_offer_products"),
                                     load_table(spark, tables_dir, "aws_locations"))
 
 
+def stored_days(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A stored table with the columns of ``like``; empty when nothing was stored."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns) if path_exists(spark, path) else like.limit(0)
+
+
 def _collected(spark: SparkSession, df: DataFrame, name: str, out_path: str | None) -> DataFrame:
-    """Store observations by cloud and day when ``out_path`` is given (a rerun
-    replaces those partitions) and return the stored rows."""
-    if out_path is None:
-        return df
+    """Store observations by cloud and day (a rerun replaces those partitions)
+    and return the stored rows."""
+    out_path = out_path or shared_work_dir(spark, name)
     sinks.write_snapshot(df, out_path)
-    return spark.read.parquet(out_path).select(*df.columns)
+    return stored_days(spark, out_path, df)
 
 
 def collect_aws_ondemand(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -395,26 +389,36 @@ def collect_gcp_ondemand(spark: SparkSession, tables_dir: str, out_path: str | N
 
 # ---------------------------------------------------------------- spot
 
-def dedupe_spot_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.dedupe_ticks(ticks(spark, tables_dir))
+def dedupe_spot_ticks(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Distinct spot ticks, added to those stored at ``out_path``."""
+    return store_ticks(spark, ticks(spark, tables_dir), out_path or shared_work_dir(spark, "spot_ticks"))
 
 
 def collect_aws_spot_daily(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Tracked spot ticks to daily medians, stored one partition per day."""
     daily = sp.collect_spot_daily(ticks(spark, tables_dir))
-    if out_path is None:
-        return daily
+    out_path = out_path or shared_work_dir(spark, "aws_spot_daily")
     sinks.write_spot_days(daily, out_path)
-    return spark.read.parquet(out_path).select(*daily.columns)
+    return stored_days(spark, out_path, daily)
 
 
-def spot_lookback_run(spark: SparkSession, tables_dir: str, end=None) -> DataFrame:
+def spot_lookback_run(spark: SparkSession, tables_dir: str, end=None, out_path: str | None = None) -> DataFrame:
     """One scheduled run at ``end``; by default at midnight after the last
-    tick's day, so the window is the final seven full days of the history."""
+    tick's day, so the window is the final seven full days of the history. It
+    replaces the stored partitions of these days."""
     t = ticks(spark, tables_dir)
     if end is None:
         end = t.agg(F.date_add(F.to_date(F.max("tick_time")), 1).cast("timestamp")).first()[0]
-    return sp.lookback_run(t, end)
+    daily = sp.lookback_run(t, end)
+    out_path = out_path or shared_work_dir(spark, "spot_lookback")
+    sinks.write_partitions(daily, out_path, ["date"])
+    days = [F.date_sub(F.lit(end).cast("date"), 7), F.lit(end).cast("date")]
+    return stored_days(spark, out_path, daily).filter(F.col("date").between(*days))
+
+
+def spot_region_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, models and price range per region on the latest day of spot prices."""
+    return sp.region_breakdown(materialize(sp.collect_spot_daily(ticks(spark, tables_dir))))
 
 
 def late_tick_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,15 +435,12 @@ def approx_daily_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_spot_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed daily spot rows completed with rate-card estimates."""
-    observed = sp.collect_spot_daily(ticks(spark, tables_dir))
-    # Read twice below (day range, then gaps): stored once when possible.
-    observed = materialize(observed)
+    # Read twice below: for the range of days, then for the gaps.
+    observed = materialize(sp.collect_spot_daily(ticks(spark, tables_dir)))
     first, last = observed.agg(F.min("date"), F.max("date")).first()
-    if first is None:
-        first = last = "1970-01-01"
-        observed = observed.limit(0)
-    return sp.fill_spot_estimates(observed, load_table(spark, tables_dir, "spot_rate_card"),
-                                  first, last, TRACKED_SPOT_REGIONS)
+    filled = sp.fill_spot_estimates(observed, load_table(spark, tables_dir, "spot_rate_card"),
+                                    first or "1970-01-01", last or "1970-01-01", TRACKED_SPOT_REGIONS)
+    return filled if first else filled.limit(0)
 
 
 def latest_spot_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from acceltide.operators.quality import validate_ondemand
 from acceltide.plans import jobs
 from acceltide.plans import summary_plan as plan
 from acceltide.sources import sinks
-from acceltide.session import materialize
+from acceltide.session import materialize, shared_work_dir
 from acceltide.sources.ondemand import OBSERVATION_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -38,14 +38,14 @@ def daily_collection(spark: SparkSession, tables_dir: str, out_dir: str | None =
     replaces those partitions); the summary is rebuilt from the landed
     history plus the freshly collected observations and replaced whole.
     Returns one status row per step."""
-    out = out_dir or jobs.shared_run_dir(spark, "daily_run")
-    status, fresh = [], []
+    out = out_dir or shared_work_dir(spark, "daily_run")
+    status, fresh, spot_days = [], [], None
     collectors = [
-        ("aws_ondemand", lambda: jobs.collect_aws_ondemand(spark, tables_dir, out and f"{out}/ondemand_aws"),
+        ("aws_ondemand", lambda: jobs.collect_aws_ondemand(spark, tables_dir, f"{out}/ondemand_aws"),
          "instance_type", "offer_file"),
-        ("azure_ondemand", lambda: jobs.collect_azure_ondemand(spark, tables_dir, out and f"{out}/ondemand_azure"),
+        ("azure_ondemand", lambda: jobs.collect_azure_ondemand(spark, tables_dir, f"{out}/ondemand_azure"),
          "vm_sku", "page_url"),
-        ("gcp_ondemand", lambda: jobs.collect_gcp_ondemand(spark, tables_dir, out and f"{out}/ondemand_gcp"),
+        ("gcp_ondemand", lambda: jobs.collect_gcp_ondemand(spark, tables_dir, f"{out}/ondemand_gcp"),
          "sku_id", "page_token"),
     ]
     for name, run, sku_col, source_col in collectors:
@@ -55,27 +55,37 @@ def daily_collection(spark: SparkSession, tables_dir: str, out_dir: str | None =
             fresh.append(_as_observations(df, sku_col, source_col))
         except Exception as exc:
             log.error("collector %s failed: %s", name, exc)
-            status.append((name, "failed", None, str(exc)[:500]))
+            status.append((name, "failed", None, str(exc)))
     try:
-        daily = jobs.collect_aws_spot_daily(spark, tables_dir, out and f"{out}/spot_daily")
+        daily = jobs.collect_aws_spot_daily(spark, tables_dir, f"{out}/spot_daily")
         status.append(("aws_spot_daily", "ok", daily.count(), None))
+        spot_days = daily
     except Exception as exc:
         log.error("spot collector failed: %s", exc)
-        status.append(("aws_spot_daily", "failed", None, str(exc)[:500]))
+        status.append(("aws_spot_daily", "failed", None, str(exc)))
+    try:
+        check_cloud_labels_or_fail(spark, tables_dir)
+        status.append(("cloud_labels", "ok", 0, None))
+    except Exception as exc:
+        log.error("cloud labels: %s", exc)
+        status.append(("cloud_labels", "failed", None, str(exc)))
     try:
         history = jobs.ondemand_obs(spark, tables_dir).select(*OBSERVATION_COLUMNS)
         for df in fresh:
             history = history.unionByName(df.select(*OBSERVATION_COLUMNS))
-        summary = plan.build_summary(history, jobs.spot_obs(spark, tables_dir))
+        spot = jobs.spot_obs(spark, tables_dir)
+        if spot_days is not None:  # days that no landed file covers yet
+            new = spot_days.join(spot.select("date").distinct(), "date", "left_anti")
+            spot = spot.unionByName(new.select(*[c for c in spot.columns if c in new.columns]), allowMissingColumns=True)
+        summary = plan.build_summary(history, spot)
         _, bad = validate_ondemand(history)
-        if out:
-            bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-            sinks.write_summary(summary, f"{out}/summary")
-            summary = spark.read.parquet(f"{out}/summary")
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        sinks.write_summary(summary, f"{out}/summary")
+        summary = spark.read.parquet(f"{out}/summary")
         status.append(("summary", "ok", summary.count(), None))
     except Exception as exc:
         log.error("summary rebuild failed: %s", exc)
-        status.append(("summary", "failed", None, str(exc)[:500]))
+        status.append(("summary", "failed", None, str(exc)))
     return spark.createDataFrame(status, RUN_STATUS_SCHEMA)
 
 

@@ -41,6 +41,10 @@ LANDED_ONDEMAND_SCHEMA = T.StructType(
        T.StructField("gpu_model", T.StringType()), T.StructField("num_gpus", T.DoubleType()),
        T.StructField("price_per_gpu_hour", T.DoubleType())])
 
+# What current files call a column, and what legacy files called it.
+LEGACY_NAMES = {"accelerator_model": "gpu_model", "accelerator_count": "num_gpus",
+                "price_per_accel_hour": "price_per_gpu_hour"}
+
 # Output layout of ``read_ondemand``.
 OBSERVATION_COLUMNS = ["source_file", "timestamp_utc", "date", "cloud", "region", "sku",
                        "accelerator_type", "accelerator_model", "accelerator_count",
@@ -67,6 +71,9 @@ def read_ondemand(landed: DataFrame) -> DataFrame:
     validation can reject them. ``date`` is the UTC day of the parsed collection time.
     """
     require_columns(landed, ["source_file", "timestamp_utc", "region"], "on-demand history")
+    for current, legacy in LEGACY_NAMES.items():
+        if legacy not in landed.columns:
+            require_columns(landed, [current], "on-demand history")
     known = set(ONDEMAND_REQUIRED) | set(ONDEMAND_OPTIONAL) | {"source_file"}
     unknown_columns(landed, known)
     df = with_columns_if_missing(landed, {

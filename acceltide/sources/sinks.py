@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acceltide.session import materialize
+from acceltide.streaming.files import path_exists
+
 
 def _writer(df: DataFrame, fmt: str):
     w = df.write.format(fmt)
@@ -30,16 +33,22 @@ def write_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store observations partitioned by cloud and UTC day; a rerun for a
     provider and day replaces that snapshot."""
-    write_partitions(df.repartition("cloud", "date"), path, ["cloud", "date"], fmt)
+    write_partitions(df.hint("rebalance", "cloud", "date"), path, ["cloud", "date"], fmt)
 
 
-def write_spot_days(daily: DataFrame, path: str, complete_from=None, fmt: str = "parquet") -> None:
+def write_spot_days(daily: DataFrame, path: str) -> None:
     """Store daily spot rows, one partition per day, replacing only the days
-    present. Days before ``complete_from`` (a date) are partial and never
-    overwrite a stored full day, so they are left out."""
-    if complete_from is not None:
-        daily = daily.filter(F.col("date") >= F.lit(complete_from).cast("date"))
-    write_partitions(daily.repartition("date"), path, ["date"], fmt)
+    present. The first and last day may be covered in part; such a day stays
+    as stored when the stored one rests on more ticks."""
+    if path_exists(daily.sparkSession, path):
+        daily = materialize(daily)
+        edges = [d for d in daily.agg(F.min("date"), F.max("date")).first() if d is not None]
+        ticks = F.sum("num_samples").alias("ticks")
+        new = daily.filter(F.col("date").isin(edges)).groupBy("date").agg(ticks)
+        stored = daily.sparkSession.read.parquet(path).filter(F.col("date").isin(edges)).groupBy("date").agg(ticks)
+        fuller = new.join(stored.withColumnRenamed("ticks", "stored"), "date").filter("stored > ticks")
+        daily = daily.filter(~F.col("date").isin([r["date"] for r in fuller.collect()]))
+    write_partitions(daily.hint("rebalance", "date"), path, ["date"])
 
 
 def write_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> None:

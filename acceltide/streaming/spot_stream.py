@@ -46,20 +46,22 @@ def stream_daily_spot(spark: SparkSession, landing: str, store: str, checkpoint:
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = read_spot_ticks(batch)
         late = sp.late_rows(typed, lateness_days).withColumn("batch", F.lit(batch_id))
-        write_partitions(late.coalesce(1), late_dir, ["batch"])
+        write_partitions(late, late_dir, ["batch"])
         counted = sp.counted_rows(typed, lateness_days)
         deliveries = (sp.tick_deliveries(counted)
                       .withColumn("day", utc_day("tick_time"))
                       .withColumn("batch", F.lit(batch_id)))
-        # One file per touched day: cluster the batch by day before writing.
-        write_partitions(deliveries.repartition("day"), ticks_dir, ["day", "batch"])
+        write_partitions(deliveries.hint("rebalance", "day"), ticks_dir, ["day", "batch"])
         days = _touched_days(deliveries)
         if not days:
             return
         stored = read_partitions(spark, ticks_dir, "day", days)
         merged = sp.merge_deliveries(stored)
         daily = sp.daily_spot(sp.select_tracked(sp.distinct_from_deliveries(merged)))
-        write_partitions(daily.repartition("date"), daily_dir, ["date"])
+        # A row without a region marks each touched day, so that a day whose last price went is replaced too.
+        touched = spark.createDataFrame([(d,) for d in days], "date date")
+        marked = daily.unionByName(touched, allowMissingColumns=True)
+        write_partitions(marked.hint("rebalance", "date"), daily_dir, ["date"])
 
     stream = landed_stream(spark, landing, TICK_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(process)
@@ -68,7 +70,7 @@ def stream_daily_spot(spark: SparkSession, landing: str, store: str, checkpoint:
     run_to_end(query)
     if not path_exists(spark, daily_dir):
         return sp.daily_spot(sp.dedupe_ticks(read_spot_ticks(spark.createDataFrame([], TICK_SCHEMA))))
-    return spark.read.parquet(daily_dir).select(*sp.DAILY_SPOT_COLUMNS)
+    return spark.read.parquet(daily_dir).filter("region is not null").select(*sp.DAILY_SPOT_COLUMNS)
 
 
 def stream_latest_spot_board(spark: SparkSession, landing: str, store: str, checkpoint: str,

@@ -50,14 +50,14 @@ def refresh_summary(spark: SparkSession, ondemand_landing: str, spot_landing: st
         def process(batch: DataFrame, batch_id: int) -> None:
             # Rows without a date carry no summary key; cleaning would drop them.
             rows = batch.filter(F.col("date").isNotNull()).withColumn("batch", F.lit(batch_id))
-            write_partitions(rows.repartition("date"), f"{obs_dir}/{kind}", ["date", "batch"])
+            write_partitions(rows.hint("rebalance", "date"), f"{obs_dir}/{kind}", ["date", "batch"])
             dates = [r[0] for r in rows.select("date").distinct().collect()]
             if dates:
                 od_rows = stored("ondemand", dates, OBSERVATION_COLUMNS)
                 if od_rows is not None:
                     spot_rows = stored("spot", dates, SPOT_COLUMNS)
                     rebuilt = merged_summary(od_rows, spot_rows)
-                    write_partitions(rebuilt.repartition("date"), base_dir, ["date"])
+                    write_partitions(rebuilt.hint("rebalance", "date"), base_dir, ["date"])
             if path_exists(spark, base_dir):
                 base = spark.read.parquet(base_dir)
                 write_summary(with_stress(base).select(*SUMMARY_COLUMNS), summary_dir)

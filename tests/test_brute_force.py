@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from acceltide.plans import jobs
@@ -87,6 +88,7 @@ def test_price_histogram_laws(spark, tables_dir):
 
 def test_schema_drift_and_cloud_labels(spark, tables_dir):
     raw = pd.read_parquet(os.path.join(tables_dir, "ondemand_history.parquet"))
+    values = pq.read_table(f"{tables_dir}/ondemand_history.parquet")  # here a NaN is a value
     name = raw.source_file.str.split("/").str[-1]
     family = np.select([name.str.startswith("aws_gpu_prices_"), name.str.startswith("azure_gpu_prices_"),
                         name.str.startswith("gcp_accel_prices_")], ["aws", "azure", "gcp"], default=None)
@@ -96,7 +98,7 @@ def test_schema_drift_and_cloud_labels(spark, tables_dir):
         for c in raw.columns:
             if c in ("source_file", "_family") or (fam in FAMILY_COLUMNS and c in FAMILY_COLUMNS[fam]):
                 continue
-            n = int(g[c].notna().sum())
+            n = len(g) - values[c].take(g.index.to_numpy()).null_count
             if n > 0:
                 expected.add((f, c, n))
     got = {tuple(r) for r in jobs.schema_drift_report(spark, tables_dir).collect()}

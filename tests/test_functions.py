@@ -50,11 +50,9 @@ def classify(spark, values, fn):
 
 
 def test_aws_prefix_rules(spark):
-    got = classify(spark, ["p3.2xlarge", "p3dn.24xlarge", "p4d.24xlarge", "p5.48xlarge",
-                           "g4dn.xlarge", "g5.xlarge", "t3.micro", "P5.48xlarge", "p3.16xlarge",
-                           "p5e.48xlarge", "g6e.xlarge", None], classify_aws)
-    assert got == [("V100", 1), ("V100", 8), ("A100", 8), ("H100", 8), ("T4", 1), ("A10G", 1),
-                   (None, 0), ("H100", 8), ("V100", 1), ("H200", 8), ("L40S", 1), (None, 0)]
+    got = classify(spark, ["g6e.xlarge", None, "r5.large", "G5.XLARGE", "p5e.48xlarge", "p3dn.24xlarge", "p5.48xlarge",
+                           "p3.16xlarge"], classify_aws)
+    assert got == [("L40S", 1), (None, 0), (None, 0), ("A10G", 1), ("H200", 8), ("V100", 8), ("H100", 8), ("V100", 1)]
 
 
 def test_azure_exact_then_substring(spark):

@@ -26,21 +26,21 @@ def dims(*usd):
 def test_offer_document_round_trip(spark, scratch):
     # A made-up offer document: four products, one without terms, and terms in document order.
     doc = {"publicationDate": "2024-05-01T00:00:00Z",
-           "products": {"sku1": product("sku1", "p3.2xlarge"), "sku2": product("sku2", "g4dn.xlarge"),
-                        "sku3": product("sku3", "p5.48xlarge"), "sku4": product("sku4", "t3.micro")},
+           "products": {"QX7": product("QX7", "g5.12xlarge"), "B2M": product("B2M", "g6.xlarge"),
+                        "LL9": product("LL9", "p4d.24xlarge"), "Z0": product("Z0", "m6i.large")},
            "terms": {"OnDemand": {
-               "sku1": {"t1": {"effectiveDate": "2024-01-01", "priceDimensions": dims("3.06")}},
-               "sku2": {"t1": {"effectiveDate": "2024-01-01", "priceDimensions": dims("0.526")}},
-               "sku3": {"t0": {"effectiveDate": "2024-01-01", "priceDimensions": dims("0.0", "5")},
-                        "t9": {"effectiveDate": "2024-01-01", "priceDimensions": dims("98.32")}}}}}
+               "QX7": {"t1": {"effectiveDate": "2024-01-01", "priceDimensions": dims("6.0")}},
+               "B2M": {"t1": {"effectiveDate": "2024-01-01", "priceDimensions": dims("0.75")}},
+               "LL9": {"t0": {"effectiveDate": "2024-01-01", "priceDimensions": dims("0.0", "5")},
+                        "t9": {"effectiveDate": "2024-01-01", "priceDimensions": dims("32.0")}}}}}
     write(f"{scratch}/offers/us-east-1/index.json", doc)
     products, terms = read_offer_documents(spark, f"{scratch}/offers/us-east-1/index.json")
     assert products.count() == 4 and products.first().region_code == "us-east-1"
     prices = {r.sku: (r.term_code, r.price) for r in first_usd_price(terms).collect()}
-    assert prices == {"sku1": ("t1", 3.06), "sku2": ("t1", 0.526), "sku3": ("t9", 98.32)}
+    assert prices == {"QX7": ("t1", 6.0), "B2M": ("t1", 0.75), "LL9": ("t9", 32.0)}
     locations = spark.createDataFrame([("US East (N. Virginia)", "us-east-1")], "location string, region_code string")
     got = {r.sku: r.price_per_accel_hour for r in collect_aws_ondemand(products, terms, locations).collect()}
-    assert got == {"sku1": 3.06, "sku2": 0.526, "sku3": 12.29}
+    assert got == {"QX7": 6.0, "B2M": 0.75, "LL9": 4.0}
 
 
 def test_spot_pages_under_either_key(spark, scratch):

@@ -97,15 +97,3 @@ def test_legacy_layout_and_family_cloud(spark):
             out[0].sku) == ("aws", "GPU", "V100", 3.06, "p3.2xlarge")
     assert (out[1].cloud, out[1].price_per_accel_hour, out[1].sku, out[1].date) == (
         "azure", None, "NC6s_v3", dt.date(2024, 1, 1))
-
-
-def test_spot_days_keep_full_days(spark, scratch):
-    cols = ("region string, instance_type string, date date, price_hour_spot double")
-    full = spark.createDataFrame([("us-east-1", "g5.xlarge", dt.date(2024, 3, d), float(d)) for d in (1, 2, 3)], cols)
-    sinks.write_spot_days(full, f"{scratch}/daily")
-    # A later run covers a partial 2024-03-02 and a full 2024-03-03 (made-up prices).
-    rerun = spark.createDataFrame([("us-east-1", "g5.xlarge", dt.date(2024, 3, 2), 99.0),
-                                   ("us-east-1", "g5.xlarge", dt.date(2024, 3, 3), 33.0)], cols)
-    sinks.write_spot_days(rerun, f"{scratch}/daily", complete_from="2024-03-03")
-    got = {r.date.day: r.price_hour_spot for r in spark.read.parquet(f"{scratch}/daily").collect()}
-    assert got == {1: 1.0, 2: 2.0, 3: 33.0}

@@ -85,21 +85,21 @@ def test_first_usd_price_order(spark):
     assert got == {"s1": ("t2", 2.0), "s2": ("t1", 3.0), "s3": (None, None)}
 
 
-def test_aws_extraction_from_mock_offer(spark):
+def test_aws_observations_from_a_small_offer(spark):
     attrs = "struct<instanceType:string,location:string,tenancy:string,operatingSystem:string," \
             "preInstalledSw:string,capacitystatus:string,gpu:string,vcpu:string,memory:string,licenseModel:string>"
     va = "US East (N. Virginia)"
     products = spark.createDataFrame(
         [("f", "us-east-1", T0, s, "Compute Instance", (it, va, "Shared", "Linux", None, None, None, None, None, None))
-         for s, it in [("sku1", "p3.2xlarge"), ("sku2", "g4dn.xlarge"), ("sku3", "p5.48xlarge"), ("sku4", "t3.micro")]],
+         for s, it in [("H1", "g5.48xlarge"), ("H2", "g6e.xlarge"), ("H3", "c7g.medium")]],
         f"offer_file string, region_code string, published_at timestamp, sku string, product_family string, attributes {attrs}")
     terms = spark.createDataFrame(
-        [("f", s, "t", 0, [("r", "Hrs", "d", usd)]) for s, usd in [("sku1", "3.06"), ("sku2", "0.526"), ("sku3", "98.32")]],
+        [("f", s, "t", 0, [("r", "Hrs", "d", usd)]) for s, usd in [("H1", "16.0"), ("H2", "1.25"), ("H3", "0.04")]],
         f"offer_file string, sku string, term_code string, term_pos int, price_dimensions array<{DIM}>")
     locations = spark.createDataFrame([(va, "us-east-1")], "location string, region_code string")
     got = {r.sku: (r.accelerator_model, r.accelerator_count, r.price_per_accel_hour)
            for r in cat.collect_aws_ondemand(products, terms, locations).collect()}
-    assert got == {"sku1": ("V100", 1.0, 3.06), "sku2": ("T4", 1.0, 0.526), "sku3": ("H100", 8.0, 12.29)}
+    assert got == {"H1": ("A10G", 1.0, 16.0), "H2": ("L40S", 1.0, 1.25)}
 
 
 GCP_SKU = ("struct<skuId:string,name:string,description:string,category:struct<serviceDisplayName:string,"
