@@ -120,6 +120,33 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
                                       [name for name, _ in fields])
 
 
+PACKED = "target int, ids binary, names binary, sizes binary, data binary"
+
+
+def _packed(found: list[tuple[int, int, bytes]], targets: int) -> pa.Table:
+    """Results for texts (id, name, data), packed into one row for each task
+    that gathers them."""
+    names = np.array([f[1] for f in found], np.int64)
+    out = []
+    for target, part in _by_bucket(names % targets if found else names):
+        rows = [found[i] for i in part.tolist()]
+        out.append((target, np.array([r[0] for r in rows], "<i8").tobytes(), names[part].astype("<i8").tobytes(),
+                    np.array([len(r[2]) for r in rows], "<u4").tobytes(), b"".join(r[2] for r in rows)))
+    return pa.Table.from_batches([_batch(PACKED, out)])
+
+
+def _unpacked(group: pa.Table) -> pa.Table:
+    """One row per text with all that was found for it."""
+    found: dict[tuple[int, int], list[bytes]] = {}
+    for ids, names, sizes, data in zip(*(group.column(c).to_pylist() for c in ("ids", "names", "sizes", "data")), strict=True):
+        ends = np.cumsum(np.frombuffer(sizes, "<u4")).tolist()
+        for doc, name, a, b in zip(np.frombuffer(ids, "<i8").tolist(), np.frombuffer(names, "<i8").tolist(),
+                                   [0, *ends], ends, strict=False):
+            found.setdefault((doc, name), []).append(data[a:b])
+    return pa.Table.from_batches([_batch("id long, row long, data binary",
+                                         [(doc, name, b"".join(parts)) for (doc, name), parts in found.items()])])
+
+
 def covered_by_repeats(docs: DataFrame, search: RepeatSearch, id_col: str, text_col: str) -> DataFrame:
     """Every row's ``id`` and ``text``, with ``parts``: packed pairs of unit
     offsets (unsigned 32 bit) that cover all windows with an earlier copy, in
@@ -148,15 +175,14 @@ def covered_by_repeats(docs: DataFrame, search: RepeatSearch, id_col: str, text_
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         owner = np.repeat(np.arange(len(names)), counts)
         hit = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes) if len(twice) else ()
-        out = [(int(names[o]), hashes[part].tobytes()) for o, part in
-               ((o, hit[p]) for o, p in _by_bucket(owner[hit]))] if len(hit) else []
-        return pa.Table.from_batches([_batch("row long, hashes binary", out)])
+        out = [(0, int(names[o]), hashes[hit[p]].tobytes()) for o, p in _by_bucket(owner[hit])] if len(hit) else []
+        return _packed(out, comparing)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, "text"):
             units, first = search.units_of(batch.column("text"))
             doc, hashes, begin, end = anchors(units, first, search)
-            wanted = np.unique(np.frombuffer(b"".join(x for y in batch.column("hashes").to_pylist() for x in y), "<u4"))
+            wanted = np.unique(np.frombuffer(b"".join(batch.column("hashes").to_pylist()), "<u4"))
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             keep = np.flatnonzero(np.isin(short, wanted))
             doc, hashes, begin, end = doc[keep], hashes[keep], begin[keep], end[keep] + search.window
@@ -180,19 +206,20 @@ def covered_by_repeats(docs: DataFrame, search: RepeatSearch, id_col: str, text_
                 ("units", search.kind)))
         found = _compare(hashes, np.repeat(ids, counts), np.repeat(names, counts), starts.astype(np.int64),
                          sizes.astype(np.int64), units, search)
-        return pa.Table.from_batches([_batch("id long, row long, parts binary", found)])
+        return _packed(found, comparing)
 
     known = rows.where("id is not null and text is not null")
     lists = (known.mapInArrow(count, "bucket int, hashes binary, names binary, counts binary")
-             .groupBy("bucket").applyInArrow(repeated, "row long, hashes binary")
-             .groupBy("row").agg(F.collect_list("hashes").alias("hashes")))
+             .groupBy("bucket").applyInArrow(repeated, PACKED)
+             .groupBy("target").applyInArrow(_unpacked, "id long, row long, data binary")
+             .select("row", F.col("data").alias("hashes")))
     sent = ("bucket int, hashes binary, ids binary, names binary, counts binary, starts binary, sizes binary, "
             "units binary")
     parts = (rows.join(lists, "row").select("id", "row", "text", "hashes").mapInArrow(send, sent)
-             .groupBy("bucket").applyInArrow(compare, "id long, row long, parts binary")
-             .groupBy("row").agg(F.collect_list(F.struct("id", "parts")).alias("found")))
-    own = F.filter("found", lambda x: x["id"] == F.col("id"))["parts"]
-    return rows.join(parts, "row", "left").select("id", "text", own.alias("parts"))
+             .groupBy("bucket").applyInArrow(compare, PACKED)
+             .groupBy("target").applyInArrow(_unpacked, "id long, row long, data binary")
+             .select("row", F.col("data").alias("parts")))
+    return rows.join(parts, "row", "left").select("id", "text", "parts")
 
 
 def _content_hashes(units: np.ndarray, begin: np.ndarray, sizes: np.ndarray, at_once: int = 10_000) -> np.ndarray:
@@ -262,8 +289,8 @@ def _compare(hashes: np.ndarray, ids: np.ndarray, names: np.ndarray, starts: np.
     return out
 
 
-def cover(parts: list[bytes] | None, length: int) -> np.ndarray:
+def cover(parts: bytes | None, length: int) -> np.ndarray:
     """True for each unit of a text that lies in one of its parts."""
-    pairs = np.frombuffer(b"".join(parts or ()), "<u4").reshape(-1, 2)
+    pairs = np.frombuffer(parts or b"", "<u4").reshape(-1, 2)
     steps = np.bincount(pairs[:, 0], minlength=length + 1)[:length + 1] - np.bincount(pairs[:, 1], minlength=length + 1)[:length + 1]
     return np.cumsum(steps)[:length] > 0
