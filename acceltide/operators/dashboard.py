@@ -32,7 +32,7 @@ def _all_rows(summary: DataFrame) -> DataFrame:
 def latest_price_change(summary: DataFrame, price: str = ONDEMAND_PRICE) -> DataFrame:
     """Per cloud and model: the last row's price (NULL not skipped), the row
     before it, and the percent change between them."""
-    w = Window.partitionBy("cloud", "accelerator_model").orderBy(F.desc("date"))
+    w = Window.partitionBy("cloud", "accelerator_model").orderBy(F.desc("date"), F.desc("accelerator_type"))
     ranked = _all_rows(summary).select(
         "cloud", "accelerator_model", "date", F.col(price).alias("p"),
         F.lead(price).over(w).alias("prev"), F.row_number().over(w).alias("_rn"))
@@ -49,7 +49,7 @@ def series_change(summary: DataFrame, price: str = ONDEMAND_PRICE) -> DataFrame:
     change from the previous point; 0 with one point or a previous price
     <= 0, never NULL."""
     rows = _all_rows(summary).filter(F.col(price).isNotNull())
-    w = Window.partitionBy("cloud", "accelerator_model").orderBy(F.desc("date"))
+    w = Window.partitionBy("cloud", "accelerator_model").orderBy(F.desc("date"), F.desc("accelerator_type"))
     ranked = rows.select("cloud", "accelerator_model", "date", F.col(price).alias("p"),
                          F.lead(price).over(w).alias("prev"), F.row_number().over(w).alias("_rn"))
     change = F.when(F.col("prev").isNotNull() & (F.col("prev") > 0),
@@ -61,9 +61,9 @@ def series_change(summary: DataFrame, price: str = ONDEMAND_PRICE) -> DataFrame:
 
 def overall_change(summary: DataFrame, price: str = ONDEMAND_PRICE) -> DataFrame:
     """Per model, clouds pooled: the latest price and its cloud, and the
-    change from the first to the last point (ordered by date, then cloud)."""
+    change from the first to the last point (ordered by date, cloud and type)."""
     rows = _all_rows(summary).filter(F.col(price).isNotNull())
-    order = F.struct("date", "cloud")
+    order = F.struct("date", "cloud", "accelerator_type")
     agg = rows.groupBy("accelerator_model").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(price, order).alias("_first"),
@@ -157,3 +157,27 @@ def price_table(summary: DataFrame, model: str = "H100", pricing_type: str = "on
     return series.select(F.date_format("date", "yyyy-MM-dd").alias("Date"), F.col("cloud").alias("Cloud"),
                          F.col("accelerator_model").alias("Model"), price_label("price").alias("Price/Hour"),
                          "price").orderBy("Cloud", "Date").drop("price")
+
+
+def dashboard_page(summary: DataFrame, accelerator_type: str = "GPU") -> DataFrame:
+    """All figures of the dashboard page: one row per price type, model and
+    cloud with the card, the chart's legend, the model's headline and the
+    number of priced points. A cloud without a price of that type has NULL
+    figures and 0 points."""
+    keys = ["accelerator_model", "cloud"]
+    models = available_models(summary, accelerator_type).select("accelerator_model")
+    rows = _all_rows(summary).join(models, "accelerator_model", "left_semi")
+    pages = []
+    for pricing_type, price in (("ondemand", ONDEMAND_PRICE), ("spot", SPOT_PRICE)):
+        cards = latest_price_change(rows, price).select(
+            *keys, "latest_date", F.col("latest_price").alias("card_price"), F.col("change_pct").alias("card_change_pct"))
+        legend = series_change(rows, price).select(
+            *keys, F.col("current_price").alias("legend_price"), F.col("change_pct").alias("legend_change_pct"))
+        headline = overall_change(rows, price).select(
+            "accelerator_model", F.col("latest_price").alias("headline_price"),
+            F.col("change_pct").alias("headline_change_pct"))
+        points = rows.groupBy(*keys).agg(F.count(price).alias("points"))
+        page = cards.join(legend, keys, "left").join(headline, "accelerator_model", "left").join(points, keys)
+        pages.append(page.select(F.lit(pricing_type).alias("pricing_type"), *keys, *cards.columns[2:],
+                                 *legend.columns[2:], *headline.columns[1:], "points"))
+    return pages[0].unionByName(pages[1])

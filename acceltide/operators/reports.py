@@ -3,6 +3,10 @@
 All are grouped aggregates with map-side combining. Model lists use
 ``collect_set`` over the distinct model names of a group, which the catalog
 bounds (tens of names), not the row count.
+
+Reports on cleaned prices take ``cleaned``, the counts per (day, cloud, region,
+type, model) and price that cleaning keeps: price ``_v`` and rows ``_c``. Raw
+rows are shuffled once for these counts and never joined.
 """
 
 from __future__ import annotations
@@ -12,7 +16,8 @@ from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import is_finite, round_half_even
 from acceltide.functions.rules import MAIN_GPU_MODELS
-from acceltide.operators.quantiles import LERP, MIDPOINT, group_quantiles
+from acceltide.operators.quantiles import (LERP, MIDPOINT, group_quantiles, quantiles_from_counts,
+                                           with_group_quantiles)
 from acceltide.operators.summary import ALL_REGION
 
 
@@ -41,7 +46,7 @@ def discover_models(obs: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Models before and after cleaning with their row counts."""
     before = (obs.filter(F.col("accelerator_model").isNotNull())
               .groupBy("accelerator_model").agg(F.count(F.lit(1)).alias("rows_before")))
-    after = cleaned.groupBy("accelerator_model").agg(F.count(F.lit(1)).alias("rows_after"))
+    after = cleaned.groupBy("accelerator_model").agg(F.sum("_c").alias("rows_after"))
     return (before.join(after, "accelerator_model", "left")
             .select("accelerator_model", "rows_before",
                     F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")))
@@ -98,8 +103,8 @@ def stress_audit(summary: DataFrame, short: int = 30) -> DataFrame:
 def dataset_overview(cleaned: DataFrame) -> DataFrame:
     """Rows, priced share, providers and date range of cleaned data."""
     return cleaned.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("price_per_accel_hour") > 0).alias("priced_rows"),
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("_v") > 0, F.col("_c"))), F.lit(0)).alias("priced_rows"),
         _sorted_list("cloud").alias("providers"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
     ).select("total_rows", "priced_rows",
@@ -110,71 +115,73 @@ def dataset_overview(cleaned: DataFrame) -> DataFrame:
 
 def regional_coverage(cleaned: DataFrame) -> DataFrame:
     """Per cloud: distinct regions and rows."""
-    return cleaned.groupBy("cloud").agg(F.count_distinct("region").alias("regions"),
-                                        F.count(F.lit(1)).alias("rows"))
+    per_region = cleaned.groupBy("cloud", "region").agg(F.sum("_c").alias("rows"))
+    return per_region.groupBy("cloud").agg(F.count("region").alias("regions"), F.sum("rows").alias("rows"))
 
 
 def model_frequency(cleaned: DataFrame) -> DataFrame:
     """Rows per model, most frequent first, with a distinct rank. The ranking
     window has no partition, but runs over one row per model."""
-    counts = cleaned.groupBy("accelerator_model").agg(F.count(F.lit(1)).alias("rows"))
+    counts = cleaned.groupBy("accelerator_model").agg(F.sum("_c").alias("rows"))
     w = Window.orderBy(F.desc("rows"), F.asc_nulls_first("accelerator_model"))
     return counts.select("accelerator_model", "rows", F.row_number().over(w).alias("rank"))
 
 
+def _price_counts(cleaned: DataFrame, keys) -> DataFrame:
+    """Rows per group and price, over all dates."""
+    return cleaned.filter(F.col("_v") > 0).groupBy(*keys, "_v").agg(F.sum("_c").alias("_c"))
+
+
 def model_price_stats(cleaned: DataFrame) -> DataFrame:
     """Per cloud and model: count, min, median, max and sample deviation of
     positive prices, to 3 places half to even."""
-    p = F.col("price_per_accel_hour")
-    return (cleaned.filter(p > 0).groupBy("cloud", "accelerator_model").agg(
-        F.count(F.lit(1)).alias("rows"),
-        round_half_even(F.min(p), 3).alias("min_price"),
-        round_half_even(F.percentile(p, 0.5), 3).alias("median_price"),
-        round_half_even(F.max(p), 3).alias("max_price"),
-        round_half_even(F.stddev_samp(p), 3).alias("std_price")))
+    keys = ["cloud", "accelerator_model"]
+    group = Window.partitionBy(*keys)
+    prices = with_group_quantiles(_price_counts(cleaned, keys), keys, [("median", 0.5, MIDPOINT)], "rows")
+    mean = F.sum(F.col("_v") * F.col("_c")).over(group) / F.col("rows")
+    squares = F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("_mean"), 2))
+    return (prices.withColumn("_mean", mean).groupBy(*keys, "rows", "median").agg(
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"), squares.alias("_squares")).select(
+        *keys, "rows",
+        round_half_even("_min", 3).alias("min_price"),
+        round_half_even("median", 3).alias("median_price"),
+        round_half_even("_max", 3).alias("max_price"),
+        round_half_even(F.when(F.col("rows") > 1, F.sqrt(F.col("_squares") / (F.col("rows") - 1))), 3)
+        .alias("std_price")))
 
 
 def main_models(cleaned: DataFrame, models=MAIN_GPU_MODELS) -> DataFrame:
-    """Positive prices of the main GPU models."""
-    return cleaned.filter((F.col("price_per_accel_hour") > 0)
-                          & F.col("accelerator_model").isin(list(models)))
+    """Price counts of the main GPU models."""
+    return cleaned.filter(F.col("accelerator_model").isin(list(models)))
 
 
 def price_box_stats(cleaned: DataFrame, models=MAIN_GPU_MODELS, k: float = 1.5) -> DataFrame:
     """Box-plot numbers per model and cloud: quartiles, whiskers at the
-    farthest prices within k*IQR of the box, and the outlier count. Quartiles
-    come from one aggregate; whiskers and outliers from a second pass over
-    the rows joined to their group's fences."""
-    rows = main_models(cleaned, models)
-    p = F.col("price_per_accel_hour")
+    farthest prices within k*IQR of the box, and the outlier count."""
     keys = ["accelerator_model", "cloud"]
-    q = group_quantiles(rows, keys, "price_per_accel_hour",
-                        [("q1", 0.25, LERP), ("median", 0.5, LERP), ("q3", 0.75, LERP)], "rows")
-    lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
-    hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
-    fences = q.select("*", lo.alias("_lo"), hi.alias("_hi"))
-    joined = rows.select(*keys, "price_per_accel_hour").join(fences, keys, "inner")
-    inside = (p >= F.col("_lo")) & (p <= F.col("_hi"))
-    return joined.groupBy(*keys, "rows", "q1", "median", "q3").agg(
+    prices = with_group_quantiles(_price_counts(main_models(cleaned, models), keys), keys,
+                                  [("q1", 0.25, LERP), ("median", 0.5, LERP), ("q3", 0.75, LERP)], "rows")
+    p, reach = F.col("_v"), F.lit(k) * (F.col("q3") - F.col("q1"))
+    inside = (p >= F.col("q1") - reach) & (p <= F.col("q3") + reach)
+    return prices.groupBy(*keys, "rows", "q1", "median", "q3").agg(
         F.min(F.when(inside, p)).alias("whisker_low"),
         F.max(F.when(inside, p)).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"))
+        F.sum(F.when(inside, 0).otherwise(F.col("_c"))).alias("outliers"))
 
 
 def regional_median(cleaned: DataFrame, model: str = "H100") -> DataFrame:
     """Median price of one model per cloud and region over all dates."""
-    p = F.col("price_per_accel_hour")
-    return (cleaned.filter((p > 0) & (F.col("accelerator_model") == model))
-            .groupBy("cloud", "region").agg(F.count(F.lit(1)).alias("rows"),
-                                            F.percentile(p, 0.5).alias("median_price")))
+    keys = ["cloud", "region"]
+    return quantiles_from_counts(_price_counts(main_models(cleaned, [model]), keys), keys,
+                                 [("median_price", 0.5, MIDPOINT)], "rows")
 
 
 def price_histogram(cleaned: DataFrame, bins: int = 20, models=MAIN_GPU_MODELS) -> DataFrame:
     """Equal-width histogram per cloud over the cloud's own price range; the
     last bin is closed and a zero range is widened by 0.5 on each side. All
     bins are reported, empty ones with 0 rows."""
-    rows = main_models(cleaned, models)
-    p = F.col("price_per_accel_hour")
+    rows = _price_counts(main_models(cleaned, models), ["cloud"])
+    p = F.col("_v")
     rng = rows.groupBy("cloud").agg(F.min(p).alias("_min"), F.max(p).alias("_max"))
     same = F.col("_min") == F.col("_max")
     rng = rng.select("cloud",
@@ -187,8 +194,7 @@ def price_histogram(cleaned: DataFrame, bins: int = 20, models=MAIN_GPU_MODELS)
     fixed = (F.when(p < edge(raw), raw - 1)
              .when(p >= edge(raw + 1), raw + 1).otherwise(raw))
     b = F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
-    counts = (rows.select("cloud", "price_per_accel_hour").join(rng, "cloud")
-              .groupBy("cloud", b.alias("bin")).agg(F.count(F.lit(1)).alias("rows")))
+    counts = rows.join(rng, "cloud").groupBy("cloud", b.alias("bin")).agg(F.sum("_c").alias("rows"))
     grid = rng.select("cloud", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(counts, ["cloud", "bin"], "left")
             .select("cloud", F.col("bin").cast("int").alias("bin"),
@@ -199,8 +205,7 @@ def price_histogram(cleaned: DataFrame, bins: int = 20, models=MAIN_GPU_MODELS)
 
 def instance_counts(cleaned: DataFrame, models=MAIN_GPU_MODELS) -> DataFrame:
     """Rows of the main GPU models per cloud and model."""
-    return main_models(cleaned, models).groupBy("cloud", "accelerator_model").agg(
-        F.count(F.lit(1)).alias("rows"))
+    return main_models(cleaned, models).groupBy("cloud", "accelerator_model").agg(F.sum("_c").alias("rows"))
 
 
 def approx_distinct_skus(obs: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -48,6 +48,11 @@ def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_ticks(load_table(spark, tables_dir, "spot_ticks"))
 
 
+def cleaned_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned on-demand rows, counted per summary key and price."""
+    return plan.cleaned_counts(ondemand_obs(spark, tables_dir), "price_per_accel_hour")
+
+
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 14-column daily price summary built from the landed tables."""
     return plan.build_summary(ondemand_obs(spark, tables_dir), spot_obs(spark, tables_dir))
@@ -233,6 +238,13 @@ def price_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.price_table(daily_summary(spark, tables_dir))
 
 
+def dashboard_page(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
+    """All figures of the dashboard page, answered from the summary stored at
+    ``summary_path``; without a path the summary is built and stored first."""
+    stored = spark.read.parquet(summary_path) if summary_path else build_summary(spark, tables_dir)
+    return dash.dashboard_page(stored)
+
+
 def top_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.top_discounts(daily_summary(spark, tables_dir))
 
@@ -249,7 +261,7 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discover_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = ondemand_obs(spark, tables_dir)
-    return rep.discover_models(obs, plan.clean_ondemand(obs))
+    return rep.discover_models(obs, plan.cleaned_counts(obs, "price_per_accel_hour"))
 
 
 def region_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,35 +289,35 @@ def spot_discount_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.dataset_overview(clean_ondemand(spark, tables_dir))
+    return rep.dataset_overview(cleaned_prices(spark, tables_dir))
 
 
 def regional_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.regional_coverage(clean_ondemand(spark, tables_dir))
+    return rep.regional_coverage(cleaned_prices(spark, tables_dir))
 
 
 def model_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.model_frequency(clean_ondemand(spark, tables_dir))
+    return rep.model_frequency(cleaned_prices(spark, tables_dir))
 
 
 def model_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.model_price_stats(clean_ondemand(spark, tables_dir))
+    return rep.model_price_stats(cleaned_prices(spark, tables_dir))
 
 
 def price_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.price_box_stats(clean_ondemand(spark, tables_dir))
+    return rep.price_box_stats(cleaned_prices(spark, tables_dir))
 
 
 def regional_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.regional_median(clean_ondemand(spark, tables_dir))
+    return rep.regional_median(cleaned_prices(spark, tables_dir))
 
 
 def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.price_histogram(clean_ondemand(spark, tables_dir))
+    return rep.price_histogram(cleaned_prices(spark, tables_dir))
 
 
 def instance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.instance_counts(clean_ondemand(spark, tables_dir))
+    return rep.instance_counts(cleaned_prices(spark, tables_dir))
 
 
 def approx_distinct_skus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-of-run text report over cleaned on-demand data: overview,
     model frequencies, price statistics per cloud and model, and regional
     coverage, as (section, line, text) rows in reading order."""
-    cleaned = materialize(plan.clean_ondemand(jobs.ondemand_obs(spark, tables_dir)))
+    cleaned = materialize(jobs.cleaned_prices(spark, tables_dir))
     overview = rep.dataset_overview(cleaned)
     freq = rep.model_frequency(cleaned)
     stats = rep.model_price_stats(cleaned)

@@ -108,3 +108,21 @@ def test_spot_discount_by_region_matches_pandas(spark):
         r = got[region]
         assert (r.days_with_spot, r.median_discount, r.min_discount, r.max_discount) == (
             len(g), g.spot_discount_median.median(), g.spot_discount_median.min(), g.spot_discount_median.max())
+
+
+def test_dashboard_page_reads_the_stored_summary(spark, scratch):
+    rows = [("2024-05-01", "aws", "ALL", "GPU", "H100", 4.0, 2.0), ("2024-05-02", "aws", "ALL", "GPU", "H100", 5.0, None),
+            ("2024-05-02", "gcp", "ALL", "GPU", "H100", 8.0, None), ("2024-05-02", "aws", "us-east-1", "GPU", "H100", 1.0, 1.0),
+            ("2024-05-02", "gcp", "ALL", "TPU", "TPU-v4", 3.0, None)]
+    names = ["date", "cloud", "region", "accelerator_type", "accelerator_model",
+             "median_price_per_accel_hour_ondemand", "median_price_per_accel_hour_spot"]
+    kinds = ["string"] * 5 + ["double"] * 2
+    summary = spark.createDataFrame(rows, ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True)))
+    summary.write.parquet(f"{scratch}/summary")
+    from acceltide.plans.jobs import dashboard_page
+    got = {tuple(r[:3]): tuple(r[3:]) for r in dashboard_page(spark, "no/tables", f"{scratch}/summary").collect()}
+    assert got == {
+        ("ondemand", "H100", "aws"): ("2024-05-02", 5.0, 25.0, 5.0, 25.0, 8.0, 100.0, 2),
+        ("ondemand", "H100", "gcp"): ("2024-05-02", 8.0, None, 8.0, 0.0, 8.0, 100.0, 1),
+        ("spot", "H100", "aws"): ("2024-05-02", None, None, 2.0, 0.0, 2.0, 0.0, 1),
+        ("spot", "H100", "gcp"): ("2024-05-02", None, None, None, None, 2.0, 0.0, 0)}
