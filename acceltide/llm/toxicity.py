@@ -66,10 +66,14 @@ class ToxicityModel:
     def features(self, matcher: ahocorasick.Automaton | None, text: str | None) -> tuple[float, float]:
         """Weight found, and weight per word, both on a log scale."""
         plain = folded(text)
-        hits, spared = [], []
-        for end, (length, weight) in (matcher.iter(plain) if matcher else ()):
-            (hits if weight else spared).append((end - length + 1, end, weight))
-        total = sum(w for a, b, w in hits if not any(c <= a and b <= d for c, d, _ in spared))
+        found = matcher.iter(plain) if matcher else ()
+        total, spared_to = 0.0, -1
+        # By start, exceptions first: a hit is spared if an exception that started by then reaches its end.
+        for _, is_hit, end, weight in sorted((e - n + 1, w > 0, e, w) for e, (n, w) in found):
+            if not is_hit:
+                spared_to = max(spared_to, end)
+            elif end > spared_to:
+                total += weight
         return math.log1p(total), math.log1p(1000 * total / (plain.count(" ") or 1))
 
     def score(self, features: tuple[float, float]) -> float:
