@@ -14,6 +14,7 @@ from array import array
 from tokenizers import Tokenizer
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
+UNEVEN = re.compile(r" \s|\s ")
 LONGEST_KEPT = 64
 
 
@@ -50,9 +51,10 @@ class PieceEncoder:
             return b""
         if any(s in text for s in self.specials):
             return self._learn([text])[text]
-        first, *rest = CUT.split(text)
+        # Without neighbouring spaces, the much faster plain split finds the same places.
+        first, *rest = CUT.split(text) if UNEVEN.search(text) else text.split(" ")
         known = self.known
-        new = {p for p in rest if p not in known}
+        new = set(rest).difference(known)
         long = {}
         if new:
             if len(known) > self.most_kept:
