@@ -246,7 +246,10 @@ def _compare(hashes: np.ndarray, ids: np.ndarray, names: np.ndarray, starts: np.
     same[1:] = (content[order][1:] == content[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])
     lead = order[~same]
     leader = np.cumsum(~same) - 1
-    later = (ids[order] > ids[lead][leader]) | (same & (not search.across))
+    # A row that is there twice is no earlier copy of itself.
+    later = ids[order] > ids[lead][leader]
+    if not search.across:
+        later |= (ids[order] == ids[lead][leader]) & (starts[order] > starts[lead][leader])
     ranges = [(order[later], starts[order[later]], starts[order[later]] + sizes[order[later]])]
 
     edges = np.flatnonzero(np.diff(hashes[lead])) + 1

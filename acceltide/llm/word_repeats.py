@@ -49,9 +49,10 @@ def covered_before(stretches: Stretches, window: int) -> tuple[np.ndarray, np.nd
     alive, node = deep_nodes(stretches.units, stretches.cuts[which] + low, window)
     doc, start = stretches.doc[which[alive]], stretches.start[which[alive]] + low[alive]
     order = np.lexsort((start, doc, node))
-    first = np.ones(len(order), bool)
-    first[1:] = node[order][1:] != node[order][:-1]
-    later = alive[order[~first]]
+    new = np.ones(len(order), bool)
+    new[1:] = node[order][1:] != node[order][:-1]
+    first = order[new][np.cumsum(new) - 1]  # rows that share an id can share a place as well
+    later = alive[order[(doc[order] != doc[first]) | (start[order] != start[first])]]
     return which[later], low[later], low[later] + window
 
 

@@ -76,6 +76,17 @@ def test_words_equal_all_windows(documents, texts):
     assert by_text(map(tuple, out)) == by_text(kept_words(texts))
 
 
+def test_a_repeated_row_is_no_earlier_copy_of_itself(documents):
+    rng = random.Random(8)
+    alone, inner = sentence(rng, 70), sentence(rng, 30)
+    rows = [(1, alone), (1, alone), (2, inner + " " + inner), (2, inner + " " + inner),
+            (3, "one " + sentence(rng, 30)), (4, alone[:300])]
+    rows += [(3, rows[4][1] + " more"), (3, rows[4][1] + " words")]
+    out = remove_repeated_words(documents(*rows)).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
+    assert by_text(map(tuple, out)) == by_text(kept_words(rows))
+    assert [r["n_removed"] for r in out if r["doc_id"] == 1] == [0, 0]
+
+
 def test_empty_table(documents, spark):
     none = documents((1, "x")).limit(0)
     assert remove_repeated_bytes(none).count() == remove_repeated_words(none).count() == 0
