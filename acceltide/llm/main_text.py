@@ -1,8 +1,10 @@
 """Main text of web pages by a tree-structured graphical model.
 
-Every element of a page is a node that is content, boilerplate, or a frame
-around both. Its tag, the words of its class and id, its amount of text and its
-share of links speak for one of them; so does the state of its parent.
+Every element of a page is a node that is content, boilerplate, part of the
+readers' comments, or a frame around these. Comments are a state of their own:
+their text reads like content, and only names and places tell them apart.
+A node's tag, the words of its class and id, its amount of text and its share
+of links speak for one of the states; so does the state of its parent.
 Sum-product message passing, once up the tree and once down, gives each node's
 probability given the whole page. Text is kept where content is the likeliest.
 """
@@ -22,11 +24,11 @@ from pyspark.sql import functions as F
 
 from acceltide.llm.labelled_pages import LABELLED_PAGES
 
-CONTENT, REST, FRAME = range(3)
+CONTENT, REST, FRAME, COMMENTS = STATES = range(4)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup "
              "time tt u var wbr".split())
-NEVER_SHOWN = set("head title script style noscript template form button select textarea option iframe svg".split())
+NEVER_SHOWN = set("head title script style noscript template button select textarea option iframe svg".split())
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -75,7 +77,7 @@ class PageTree(HTMLParser):
             self._end(ENDS[tag], {"ul", "ol", "dl", "table", "select"})
         given = dict(attrs)
         names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
-        mark = "main" if "data-main" in given else "rest" if "data-rest" in given else ""
+        mark = next((m for m in ("main", "rest", "comments") if f"data-{m}" in given), "")
         self.nodes.append(Node(tag, self.open[-1], tuple(sorted({w.lower() for w in NAME.findall(names)})), mark))
         if tag in VOID:
             self.texts.append((len(self.nodes) - 1, ""))
@@ -111,17 +113,21 @@ class ContentModel:
 
     def content(self, page: PageTree) -> list[float]:
         """Probability of being content for every node."""
-        nodes, none = page.nodes, (0.0, 0.0, 0.0)
+        nodes, none = page.nodes, (0.0,) * len(STATES)
         own = []
         for n in nodes:
             found = [self.node.get(f, none) for f in _features(n)]
-            own.append([math.exp(max(-30.0, sum(f[s] for f in found))) for s in range(3)])
-        own[0] = [0.0, 0.0, 1.0]
+            own.append([math.exp(max(-30.0, sum(f[s] for f in found))) for s in STATES])
+        own[0] = [float(s == FRAME) for s in STATES]
         edge = [[math.exp(x) for x in row] for row in self.edge]
+        # Comments begin only at an element with a name that speaks for them.
+        shut = [[x if s != COMMENTS or above == COMMENTS else 0.0 for s, x in enumerate(row)] for above, row in enumerate(edge)]
+        edges = [edge if any(self.node.get("name " + w, (-1.0,) * len(STATES))[COMMENTS] == 0.0 for w in n.names) else shut
+                 for n in nodes]
         up = [None] * len(nodes)  # message to the parent
         for i in range(len(nodes) - 1, 0, -1):  # children come after their parent
-            a, b, c = own[i]
-            message = [row[0] * a + row[1] * b + row[2] * c for row in edge]
+            a, b, c, d = own[i]
+            message = [row[0] * a + row[1] * b + row[2] * c + row[3] * d for row in edges[i]]
             total = sum(message)
             up[i] = [m / total for m in message]
             above = own[nodes[i].parent]
@@ -131,7 +137,7 @@ class ContentModel:
         belief = [own[0]]
         for i in range(1, len(nodes)):
             above = [b / m if m else 0.0 for b, m in zip(belief[nodes[i].parent], up[i], strict=True)]
-            mixed = [own[i][s] * sum(above[r] * edge[r][s] for r in range(3)) for s in range(3)]
+            mixed = [own[i][s] * sum(above[r] * edges[i][r][s] for r in STATES) for s in STATES]
             total = sum(mixed) or 1.0
             belief.append([m / total for m in mixed])
         return [b[CONTENT] for b in belief]
@@ -145,8 +151,8 @@ def train_content_model(pages: list[str] | None = None) -> ContentModel:
         tree = PageTree(html)
         state = [REST] * len(tree.nodes)
         for i, node in enumerate(tree.nodes[1:], 1):
-            inside = state[node.parent] == CONTENT
-            state[i] = CONTENT if node.mark == "main" or inside and node.mark != "rest" else REST
+            inside = state[node.parent] if state[node.parent] != FRAME else REST
+            state[i] = {"main": CONTENT, "rest": REST, "comments": COMMENTS}.get(node.mark, inside)
             above = node.parent
             while node.mark == "main" and above >= 0:
                 state[above], above = FRAME, tree.nodes[above].parent
@@ -157,22 +163,45 @@ def train_content_model(pages: list[str] | None = None) -> ContentModel:
     total = sum(states.values())
     model = ContentModel()
     for feature in {f for f, _ in seen}:
-        rate = [(seen[feature, s] + 0.1) / (states[s] + 1) for s in range(3)]
+        rate = [(seen[feature, s] + 0.1) / (states[s] + 1) for s in STATES]
+        if not feature.startswith("name "):  # comments have the markup of content
+            both = seen[feature, CONTENT] + seen[feature, COMMENTS]
+            rate[CONTENT] = rate[COMMENTS] = (both + 0.1) / (states[CONTENT] + states[COMMENTS] + 1)
         model.node[feature] = tuple(math.log(r / max(rate)) for r in rate)
-    for above in range(3):
-        count = sum(pairs[above, s] for s in range(3))
-        model.edge.append([math.log((pairs[above, s] + 0.05 * states[s] / total) / (count + 0.05)) for s in range(3)])
+    for above in STATES:
+        count = sum(pairs[above, s] for s in STATES)
+        model.edge.append([math.log((pairs[above, s] + 0.05 * states[s] / total) / (count + 0.05)) for s in STATES])
+    # Alike in both, or each further element of a long article would speak for comments.
+    model.edge[COMMENTS][COMMENTS] = model.edge[CONTENT][CONTENT]
     return model
 
 
+def _shown(page: PageTree, content: list[float]) -> list[bool]:
+    """Which nodes can show text. A form that holds most of the page's content
+    is a frame around it, of which only the controls and their labels are left
+    out; other forms are left out whole."""
+    shown, in_form = [True] * len(page.nodes), [False] * len(page.nodes)
+    for i, node in enumerate(page.nodes[1:], 1):
+        in_form[i] = in_form[node.parent] or node.tag == "form"
+        shown[i] = shown[node.parent] and node.tag not in NEVER_SHOWN and not (in_form[i] and node.tag == "label")
+    if any(in_form):
+        held = [0] * len(page.nodes)
+        for i, text in page.texts:
+            held[i] += len(text.strip()) if shown[i] and content[i] > 0.5 else 0
+        for i in range(len(held) - 1, 0, -1):
+            held[page.nodes[i].parent] += held[i]
+        for i, node in enumerate(page.nodes[1:], 1):
+            shown[i] = shown[i] and shown[node.parent] and (node.tag != "form" or 2 * held[i] > held[0])
+    return shown
+
+
 def main_text(html: str | None, model: ContentModel) -> str:
     """The page's main text: blocks in page order, joined by one space."""
     page = PageTree(html or "")
     content, out = model.content(page), []
-    shown = [True] * len(page.nodes)
+    shown = _shown(page, content)
     block = [0] * len(page.nodes)
     for i, node in enumerate(page.nodes[1:], 1):
-        shown[i] = shown[node.parent] and node.tag not in NEVER_SHOWN
         block[i] = block[node.parent] if node.tag in INLINE else i
     last = -1
     for node, text in page.texts:

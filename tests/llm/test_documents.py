@@ -188,6 +188,30 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+TOLD = "Rain fell on the valley for nine days, and the river rose above the lower road before the cattle were moved."
+SAID = "<p>I remember the flood of my childhood well; my uncle lost his barn and never built it up again.</p>"
+STORY = f"<h1>Flood</h1><p>{TOLD}</p><p>{TOLD}</p>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<article>{STORY}<section class='reader-comments'>{f'<div class=comment>{SAID * 3}</div>' * 15}</section></article>",
+    f"<div id=page><main>{STORY}<div id=comments-area><ul>{f'<li><article class=comment>{SAID}</article></li>' * 5}</ul></div></main></div>",
+    f"<div class=entry>{STORY}<table class=comments>{f'<tr><td>Bo</td><td>{SAID}</td></tr>' * 6}</table></div>",
+    f"<form method=post><input><div class=menu><a href=/>Home</a></div><article>{STORY}<form class=search><label>Find</label><p>Search"
+    " here</p></form></article><select><option>x</select><button>Go</button></form>",
+    f"<form id=whole><div class=wrap><div class=text>{STORY}<div class=comments>{SAID * 8}</div></div></div></form>",
+])
+def test_page_text_without_nested_comments_and_inside_a_form(html):
+    """Made-up pages with layouts that the model is not trained on."""
+    assert main_text(f"<body>{html}</body>", train_content_model()) == f"Flood {TOLD} {TOLD}"
+
+
+def test_page_text_keeps_long_articles_whole():
+    parts = f"<section><h3>Part</h3><ol><li><p>{TOLD}</p></li></ol><table><tr><td>{TOLD}</td></tr></table></section>" * 12
+    text = main_text(f"<body><article>{STORY}{parts}</article><div class=comments>{SAID}</div></body>", train_content_model())
+    assert text == f"Flood {TOLD} {TOLD}" + f" Part {TOLD} {TOLD}" * 12
+
+
 def test_page_text_keeps_the_article_only(spark):
     model = train_content_model()
     html = ('<body><nav><a href="/">Home</a></nav><div class="ad">Buy now</div><article><h1>A  &amp; B</h1><p>First<br>line'
