@@ -4,7 +4,9 @@ A vector is projected to a few dimensions and placed on a space-filling curve,
 on which near points tend to have near keys. Several curves, each with its own
 projection and shift, make up for the neighbours that a single one separates.
 Rows are dealt out by key range, a query visits the ranges next to its own key
-on every curve, and what it finds there is ranked by the true cosine.
+on every curve, and what it finds there is ranked by the true cosine. Vectors
+that lie close together can share a key, which no range can split; a crowded
+range is dealt out in parts of bounded size, and its queries visit each part.
 
 How far a query looks to each side is measured: on a bounded sample, the window
 grows until it holds the wanted share of true neighbours. Where vectors have no
@@ -17,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acceltide.llm.word_hashes import mixed
 from acceltide.session import materialize
 
 BITS, DIMENSIONS = 8, 6
@@ -88,10 +92,68 @@ class Curves:
 
 
 def _unit(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), np.float64)
+    rows = np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), -1)
     return rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
 
 
+def range_sizes(vectors: DataFrame, plan: Curves) -> np.ndarray:
+    """Number of vectors in every range of every curve."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros((len(plan.axes), plan.ranges), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                unit = _unit(batch.column("v"))
+                for curve, row in enumerate(sizes):
+                    row += np.bincount(plan.range_of(unit, curve), minlength=plan.ranges)
+        curve, place = np.nonzero(sizes)
+        yield pa.RecordBatch.from_pydict({"curve": pa.array(curve, pa.int32()), "place": pa.array(place, pa.int32()),
+                                          "n": pa.array(sizes[curve, place], pa.int64())})
+
+    out = np.zeros((len(plan.axes), plan.ranges), np.int64)
+    found = vectors.select("v").mapInArrow(count, "curve int, place int, n long")
+    for curve, place, n in found.groupBy("curve", "place").agg(F.sum("n")).collect():
+        out[curve, place] = n
+    return out
+
+
+# What a task is dealt by: a range of a curve, a part of its vectors and a share of the queries.
+TASK = ("curve", "place", "part", "block")
+
+
+def deal_out(candidates: DataFrame, queries: DataFrame, plan: Curves, part_rows: int, blocks: int) -> DataFrame:
+    """Vectors and queries (``id``, ``v``) with the tasks in which they meet.
+    A task gets about ``part_rows`` vectors at most."""
+    parts = range_sizes(candidates, plan) // part_rows + 1
+
+    def place(batches: Iterator[pa.RecordBatch], asks: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            unit, ids = _unit(batch.column("v")), batch.column("id").to_numpy()
+            spread = mixed(ids.astype(np.uint64))
+            for curve in range(len(plan.axes)):
+                at = plan.range_of(unit, curve)
+                for step in range(-plan.reach, plan.reach + 1) if asks else range(blocks):
+                    goal = at + step if asks else at
+                    fits = np.flatnonzero((goal >= 0) & (goal < plan.ranges))
+                    among = parts[curve, goal[fits]]
+                    part = (spread[fits] % among.astype(np.uint64)).astype(np.int64)
+                    for turn in range(int(among.max(initial=0)) if asks else 1):
+                        if asks:  # one part of every range at a time
+                            fits, part = fits[among > turn], np.full(int((among > turn).sum()), turn)
+                            among = among[among > turn]
+                        block = (spread[fits] >> np.uint64(32)) % np.uint64(blocks) if asks else np.full(len(fits), step)
+                        yield pa.RecordBatch.from_pydict({
+                            "curve": pa.array(np.full(len(fits), curve), pa.int32()), "place": pa.array(goal[fits], pa.int32()),
+                            "part": pa.array(part, pa.int32()), "block": pa.array(block.astype(np.int32)),
+                            "id": pa.array(ids[fits], pa.int64()), "v": batch.column("v").take(pa.array(fits)),
+                            "asks": pa.array(np.full(len(fits), asks))})
+
+    kind = "curve int, place int, part int, block int, id long, v array<double>, asks boolean"
+    return (candidates.select("id", "v").mapInArrow(lambda b: place(b, False), kind)
+            .unionByName(queries.select("id", "v").mapInArrow(lambda b: place(b, True), kind)))
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                     k: int = 5, curves: int = 4, recall: float = 0.98, rows_per_range: int = 20_000,
                     queries_per_task: int = 20_000) -> DataFrame:
@@ -125,22 +187,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
     sample /= np.sqrt((sample * sample).sum(axis=1))[:, None]
     plan = Curves(sample, curves, max(12, total // rows_per_range), recall, k)
     blocks = single.where("asks").count() // queries_per_task + 1
-
-    def place(batches: Iterator[pa.RecordBatch], asks: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit, ids = _unit(batch.column("v")), batch.column("id").to_numpy()
-            for curve in range(curves):
-                at = plan.range_of(unit, curve)
-                for step in range(-plan.reach, plan.reach + 1) if asks else range(blocks):
-                    goal = at + step if asks else at
-                    fits = np.flatnonzero((goal >= 0) & (goal < plan.ranges))
-                    block = ids[fits] % blocks if asks else np.full(len(fits), step)
-                    yield pa.RecordBatch.from_pydict({
-                        "curve": pa.array(np.full(len(fits), curve), pa.int32()), "place": pa.array(goal[fits], pa.int32()),
-                        "block": pa.array(block, pa.int32()), "id": pa.array(ids[fits], pa.int64()),
-                        "v": batch.column("v").take(pa.array(fits)), "asks": pa.array(np.full(len(fits), asks))})
+    placed = deal_out(candidates, single.where("asks"), plan, 2 * rows_per_range, blocks)
 
     def search(group: pa.Table) -> pa.Table:
         asks = group.column("asks").to_numpy(zero_copy_only=False)
@@ -161,10 +208,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
         return pa.table({"query_id": pa.array(query, pa.int64()), "id": pa.array(near, pa.int64()),
                          "score": pa.array(score, pa.float64())})
 
-    kind = "curve int, place int, block int, id long, v array<double>, asks boolean"
-    placed = (candidates.select("id", "v").mapInArrow(lambda b: place(b, False), kind)
-              .unionByName(single.where("asks").select("id", "v").mapInArrow(lambda b: place(b, True), kind)))
-    met = placed.groupBy("curve", "place", "block").applyInArrow(search, found).distinct()
+    met = placed.groupBy(*TASK).applyInArrow(search, found).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

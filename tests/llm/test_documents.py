@@ -15,7 +15,7 @@ from acceltide.llm.edit_counts import count_after_edits, token_trees
 from acceltide.llm.main_text import extract_main_text, main_text, train_content_model
 from acceltide.llm.mixing import mix_sources, repeat_documents
 from acceltide.llm.near_duplicates import near_duplicates
-from acceltide.llm.neighbours import hilbert_keys, nearest_vectors
+from acceltide.llm.neighbours import TASK, Curves, deal_out, hilbert_keys, nearest_vectors
 from acceltide.llm.token_files import RisingList, TokenFile, read_token_files, write_token_files
 from acceltide.llm.toxicity import drop_toxic, folded, learn_toxicity, score_toxicity
 
@@ -188,6 +188,24 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_in_a_crowd_that_shares_a_key(spark):
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.normal(size=(600, 8)), np.ones((600, 8)) + 1e-5 * rng.normal(size=(600, 8))])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    plan = Curves(points, 2, 12, 0.98, 5)
+    assert max(np.bincount(plan.range_of(points, 0))) >= 600
+    tasks = deal_out(table, table.where("id % 50 = 0"), plan, 100, 1).where("not asks").groupBy(*TASK).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 150 and tasks.agg(F.sum("count")).first()[0] == 2 * len(points)
+
+    found = nearest_vectors(table, F.col("id") % 50 == 0, "id", "v", rows_per_range=50, queries_per_task=10).collect()
+    got = {(r["query_id"], r["rank"]): r["id"] for r in found}
+    for q in range(600, 1200, 50):
+        close = points @ points[q]
+        close[q] = -2
+        assert {got[q, k] for k in range(1, 6)} <= set(np.flatnonzero(close >= np.sort(close)[-5] - 1e-14).tolist())
+
+
 TOLD = "Rain fell on the valley for nine days, and the river rose above the lower road before the cattle were moved."
 SAID = "<p>I remember the flood of my childhood well; my uncle lost his barn and never built it up again.</p>"
 STORY = f"<h1>Flood</h1><p>{TOLD}</p><p>{TOLD}</p>"
