@@ -30,6 +30,19 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     return docs.join(drop, docs[id_col] == drop["_dropped_id"], "left_anti")
 
 
+def without_repeated_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row for each id and text, the least by its other columns; rows
+    without an id stay. Only rows whose id repeats are shuffled with their text."""
+    ids = docs.where(docs[id_col].isNotNull()).groupBy(F.col(id_col).alias("_repeated_id")).agg(F.count("*").alias("_n"))
+    often = broadcast_if_small(ids.where("_n > 1").select("_repeated_id"))
+    match = docs[id_col] == often["_repeated_id"]
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
+    first = F.min(F.struct(F.lit(0).alias("_"), *others)).alias("_first")
+    again = docs.join(often, match, "left_semi").groupBy(id_col, text_col).agg(first)
+    again = again.select(*[F.col("_first")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
+    return docs.join(often, match, "left_anti").unionByName(again)
+
+
 def word_count(text: Column) -> Column:
     """Number of words, 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_SQL)), F.lit(0)).cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from acceltide.llm import queries
-from acceltide.llm.columns import without_ids
+from acceltide.llm.columns import without_ids, without_repeated_rows
 from acceltide.llm.decontaminate import benchmark_overlap
 from acceltide.llm.mixing import repeat_documents
 from acceltide.llm.near_duplicates import near_duplicates
@@ -25,9 +25,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares 80 percent of its five-word runs."""
+    """One document of each group that shares 80 percent of its five-word runs,
+    and one row of those that repeat its id and text."""
     groups = near_duplicates(docs, shingle=5, percent=80)
-    return without_ids(docs, groups.where("not kept").select("doc_id"))
+    return without_repeated_rows(without_ids(docs, groups.where("not kept").select("doc_id")))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from acceltide.llm.near_duplicates import near_duplicates
 from acceltide.llm.neighbours import TASK, Curves, deal_out, hilbert_keys, nearest_vectors
 from acceltide.llm.token_files import RisingList, TokenFile, read_token_files, write_token_files
 from acceltide.llm.toxicity import drop_toxic, folded, learn_toxicity, score_toxicity
+from corpus_pipeline import remove_near_duplicates
 
 ODD_TEXTS = [(3, "one  two\n three<|endoftext|>"), (1, None), (2, ""), (2, "again"), (None, "no id"), (9, "word " * 30000),
              (-5, "été 12 's x"), (4, " lead and trail ")]
@@ -188,6 +189,16 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_row_stays_of_repeated_and_near_equal_documents(spark, documents):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = documents((1, text), (1, text), (2, text + " more"), (3, "alone"), (3, "alone"), (3, "other"), (4, None), (4, None),
+                     (5, "once"), (None, "x"), (None, "x"))
+    out = remove_near_duplicates(spark, docs, "")
+    assert out.columns == docs.columns
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(i, t, "a", "x", "y") for i, t in (
+        (1, text), (3, "alone"), (3, "other"), (4, None), (5, "once"), (None, "x"), (None, "x"))], key=str)
+
+
 def test_neighbours_in_a_crowd_that_shares_a_key(spark):
     rng = np.random.default_rng(3)
     points = np.vstack([rng.normal(size=(600, 8)), np.ones((600, 8)) + 1e-5 * rng.normal(size=(600, 8))])
