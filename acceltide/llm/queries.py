@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from acceltide.llm.byte_repeats import remove_repeated_bytes
 from acceltide.llm.columns import word_count
+from acceltide.llm.conversation_repair import repair_conversations
 from acceltide.llm.decontaminate import benchmark_overlap
 from acceltide.llm.edit_counts import count_after_edits, token_trees
 from acceltide.llm.main_text import extract_main_text
 from acceltide.llm.mixing import mix_sources
 from acceltide.llm.near_duplicates import near_duplicates
 from acceltide.llm.neighbours import nearest_vectors
+from acceltide.llm.spot_signatures import fingerprint_versions
+from acceltide.llm.token_alignment import align_tokenizers
 from acceltide.llm.token_files import read_token_files, write_token_files
 from acceltide.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from acceltide.llm.word_repeats import remove_repeated_words
@@ -123,3 +126,21 @@ def edited_token_counts(spark: SparkSession, docs: DataFrame, edits: DataFrame)
     """Token counts of every document before and after its edits."""
     share_package(spark)
     return count_after_edits(token_trees(docs, tokenizer_path()), edits, tokenizer_path())
+
+
+def version_fingerprints(docs: DataFrame) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike
+    they and the ``next`` document are."""
+    found = fingerprint_versions(docs, ["edited", "next"])
+    return found.drop("next_sha256", "next_fingerprint")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of all ``conversations``, of which ``turns`` are left."""
+    return repair_conversations(turns, conversations)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer's ids align in every document."""
+    docs = table(spark, tables_dir, "documents")
+    return align_tokenizers(docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
