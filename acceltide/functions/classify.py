@@ -2,10 +2,8 @@
 
 Each classifier compiles an ordered rule list into one CASE chain that yields
 the 1-based number of the first matching rule (0 for none); the type, model
-and count are then looked up in literal arrays by that number. The chain
-only produces small integers, which keeps the generated code compact even
-when the result is referenced several times, so a whole catalog is classified
-inside whole-stage codegen with no join and no Python.
+and count are then looked up in a constant array by that number, so a whole catalog
+is classified inside whole-stage codegen with no join and no Python.
 
 The result is a struct of ``accelerator_type``, ``accelerator_model`` and
 ``accelerator_count``; no match gives NULL type and model and count 0.
@@ -30,15 +28,14 @@ def _first_match(conditions) -> Column:
 
 
 def _lookup(rule_no: Column, outcomes) -> Column:
-    """Struct of the outcome ``(type, model, count)`` numbered ``rule_no``."""
-    types = F.array(*[F.lit(t) for t, _, _ in outcomes])
-    models = F.array(*[F.lit(m) for _, m, _ in outcomes])
-    counts = F.array(*[F.lit(float(c)) for _, _, c in outcomes])
-    idx = rule_no - 1
-    return F.struct(
-        F.get(types, idx).cast("string").alias("accelerator_type"),
-        F.get(models, idx).cast("string").alias("accelerator_model"),
-        F.coalesce(F.get(counts, idx), F.lit(0.0)).cast("double").alias("accelerator_count"))
+    """Struct of the outcome ``(type, model, count)`` numbered ``rule_no``.
+
+    It is taken whole from one constant array. A struct put together field by
+    field would be taken apart again by the optimizer, which then
+    writes the rule chain into each column that uses a field."""
+    schema = "array<struct<accelerator_type: string, accelerator_model: string, accelerator_count: double>>"
+    rows = [F.struct(F.lit(t), F.lit(m), F.lit(float(c))) for t, m, c in [(None, None, 0), *outcomes]]
+    return F.get(F.array(*rows).cast(schema), rule_no)
 
 
 def classify_aws(instance_type, rules=AWS_PREFIX_RULES) -> Column:
@@ -53,10 +50,9 @@ def classify_azure(sku_name, rules=AZURE_SKU_RULES) -> Column:
     in its first white-space-delimited word."""
     s = F.replace(F.lower(col_(sku_name)), F.lit("standard_"), F.lit(""))
     first_word = F.regexp_extract(s, r"\S+", 0)
-    exact = [s == F.lit(pattern) for pattern, _, _ in rules]
-    contained = [first_word.contains(pattern) for pattern, _, _ in rules]
-    outcomes = [("GPU", model, count) for _, model, count in rules]
-    return _lookup(_first_match(exact + contained), outcomes + outcomes)
+    exact = F.array_position(F.array(*[F.lit(pattern) for pattern, _, _ in rules]), s).cast("int")
+    contained = _first_match([first_word.contains(pattern) for pattern, _, _ in rules])
+    return _lookup(F.coalesce(F.nullif(exact, F.lit(0)), contained), [("GPU", model, count) for _, model, count in rules])
 
 
 def classify_gcp(description, resource_family, tpu_tokens=GCP_TPU_TOKENS,

@@ -114,19 +114,20 @@ def azure_gpu_items(items: DataFrame) -> DataFrame:
 def collect_azure_ondemand(items: DataFrame) -> DataFrame:
     """Validated Azure pay-as-you-go GPU observations, one per kept item
     occurrence (``read_azure_items`` rows)."""
-    cls = classify_azure("skuName")
     loc = F.col("location")
     region = F.lower(F.replace(F.when(loc.isNull() | (loc == ""), F.col("armRegionName")).otherwise(loc),
                                F.lit(" "), F.lit("")))
-    rows = azure_gpu_items(items).withColumn("_c", cls).filter(
-        F.col("_c.accelerator_model").isNotNull())
-    count = F.col("_c.accelerator_count")
+    # As a generator's output, the class is worked out once for each row; as a plain
+    # column, the whole rule chain would be copied into every filter on it.
+    rows = azure_gpu_items(items).select("*", F.inline(F.array(classify_azure("skuName")))).filter(
+        F.col("accelerator_model").isNotNull())
+    count = F.col("accelerator_count")
     out = rows.select(
         "page_url", F.col("meterId").alias("meter_id"),
         F.col("fetched_at").alias("timestamp_utc"), utc_day("fetched_at").alias("date"),
         F.lit("azure").alias("cloud"), region.alias("region"),
         F.col("skuName").alias("vm_sku"), F.lit("GPU").alias("accelerator_type"),
-        F.col("_c.accelerator_model").alias("accelerator_model"), count.alias("accelerator_count"),
+        "accelerator_model", "accelerator_count",
         F.col("unitPrice").alias("price_hour_payg"),
         F.try_divide(F.col("unitPrice"), count).alias("price_per_accel_hour"))
     return assert_cloud_label(validate_collected(out), "azure")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from acceltide.functions.rules import TRACKED_SPOT_REGIONS
 from acceltide.operators import catalogs as cat
 from acceltide.operators import dashboard as dash
+from acceltide.operators import discounts as disc
+from acceltide.operators import page_runs as runs
+from acceltide.operators import spot_pools as pools
 from acceltide.operators import quality as q
 from acceltide.operators import reports as rep
 from acceltide.operators import spot as sp
@@ -441,6 +444,40 @@ def spot_tick_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.tick_quality(load_table(spark, tables_dir, "spot_ticks"))
 
 
+def spot_outages_at_bid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how long a bid at the planner's price would have lost each pool."""
+    return pools.outages_at_bid(ticks(spark, tables_dir), load_table(spark, tables_dir, "spot_rate_card"))
+
+
+def spot_monthly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of an instance that runs all month, per pool, and its price's spread."""
+    return pools.monthly_cost(ticks(spark, tables_dir))
+
+
+def multicloud_spot_discount(spark: SparkSession, tables_dir: str, spot_path: str | None = None) -> DataFrame:
+    """Spot savings per day, region and model on all clouds. The spot prices of
+    all clouds are stored as one table at ``spot_path``, which a rerun replaces."""
+    azure = materialize(cat.collect_azure_ondemand(read_azure_items(spark, tables_dir)))
+    gcp = load_table(spark, tables_dir, "gcp_sku_pages")
+    aws = cat.collect_aws_ondemand(*(load_table(spark, tables_dir, n) for n in
+                                     ("aws_offer_products", "aws_offer_terms", "aws_locations")))
+    spot = (disc.prices(sp.collect_spot_daily(ticks(spark, tables_dir)), "price_per_accel_hour_spot")
+            .unionByName(disc.prices(disc.azure_rows_of(azure, spot=True)))
+            .unionByName(disc.prices(disc.gcp_rows_of(gcp, "Preemptible"))))
+    spot_path = spot_path or shared_work_dir(spark, "spot-prices")
+    spot.write.mode("overwrite").parquet(spot_path)
+    ondemand = (disc.prices(aws).unionByName(disc.prices(disc.azure_rows_of(azure, spot=False)))
+                .unionByName(disc.prices(disc.gcp_rows_of(gcp, "OnDemand"))))
+    return disc.spot_discounts(spark.read.parquet(spot_path), ondemand)
+
+
+def catalog_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download runs of the Azure and GCP catalogs, and whether each is complete."""
+    azure = runs.catalog_pages(load_table(spark, tables_dir, "azure_price_pages"), "azure", "page_url", "next_page_link", "items")
+    gcp = runs.catalog_pages(load_table(spark, tables_dir, "gcp_sku_pages"), "gcp", "page_token", "next_page_token", "skus")
+    return runs.run_audit(azure.unionByName(gcp))
+
+
 def approx_daily_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.approx_daily_spot(sp.dedupe_ticks(ticks(spark, tables_dir)))
 
