@@ -14,9 +14,9 @@ from acceltide.functions.numeric import col_
 ISO_T = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 # Date and time separated by a space, whole seconds.
 ISO_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# ISO 'T' layout with a UTC designator: 'Z' or an explicit offset.
-ISO_T_ZONED = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-               r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
+# Ways in which stamps say that they are UTC.
+ZULU = r"Z$"
+ZULU_OR_OFFSET = r"(Z|\+00:00Z?)$"
 
 
 def parse_collection_time(c) -> Column:
@@ -27,12 +27,12 @@ def parse_collection_time(c) -> Column:
     return F.when(ok, s.try_cast("timestamp"))
 
 
-def parse_utc_stamp(c) -> Column:
-    """Spot stamps: ISO 'T' layout with optional fraction and an optional
-    'Z' or '+HH:MM' designator; a 'Z' written after '+00:00' is dropped
-    first. Other text gives NULL."""
-    s = F.regexp_replace(col_(c), r"(\+00:00)Z$", "$1")
-    return F.when(s.rlike(ISO_T_ZONED), s.try_cast("timestamp"))
+def parse_utc_stamp(c, designator: str = ZULU) -> Column:
+    """Spot stamps: ISO 'T' layout with an optional fraction and an optional
+    ``designator`` at the end, read as UTC. Other text, also with another
+    offset, gives NULL."""
+    s = F.regexp_replace(col_(c), designator, "")
+    return F.when(s.rlike(ISO_T), s.try_cast("timestamp"))
 
 
 def utc_day(c) -> Column:

@@ -61,20 +61,20 @@ def series_change(summary: DataFrame, price: str = ONDEMAND_PRICE) -> DataFrame:
 
 def overall_change(summary: DataFrame, price: str = ONDEMAND_PRICE) -> DataFrame:
     """Per model, clouds pooled: the latest price and its cloud, and the
-    change from the first to the last point (ordered by date, cloud and type)."""
+    change from the first to the last point (ordered by date, cloud and type);
+    NULL when the first price is 0."""
     rows = _all_rows(summary).filter(F.col(price).isNotNull())
     order = F.struct("date", "cloud", "accelerator_type")
     agg = rows.groupBy("accelerator_model").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(price, order).alias("_first"),
         F.max_by(F.struct("date", "cloud", F.col(price).alias("p")), order).alias("_last"))
-    change = F.when(F.col("_n") >= 2, F.lit(100.0) * (F.col("_last.p") - F.col("_first"))
-                    / F.col("_first")).otherwise(F.lit(0.0))
+    rise = F.col("_last.p") - F.col("_first")
+    change = F.when(F.col("_n") >= 2, F.try_divide(F.lit(100.0) * rise, F.col("_first"))).otherwise(F.lit(0.0))
     return agg.select(
         "accelerator_model", F.col("_last.date").alias("latest_date"),
         F.col("_last.cloud").alias("latest_cloud"), F.col("_last.p").alias("latest_price"),
-        change.alias("change_pct")).withColumn(
-        "direction", F.when(F.col("change_pct") >= 0, F.lit("up")).otherwise(F.lit("down")))
+        change.alias("change_pct"), F.when(F.coalesce(change, rise) >= 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
 
 
 def price_series(summary: DataFrame, model: str = "H100", pricing_type: str = "ondemand") -> DataFrame:

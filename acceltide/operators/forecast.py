@@ -7,13 +7,11 @@ Forecast: each 'ALL' series is forecast flat at the median of its last
 slowly moving list prices, so a recent median is a robust level estimate
 that beats repeating the last point.
 
-Spot estimate: spot prices follow the spot market of a model on a day far
-more closely than the on-demand price of the row (on held-out region and
-model pairs, the market median has about half the error of applying the
-model's median discount to the on-demand price). A missing spot median is
-the cloud's pooled 'ALL' spot median of the same model and day, else the
-median over the other rows of that model and day, else of its month, else
-of the model, else of all rows.
+Spot estimate: a model's spot prices gather around a few levels, one for each
+size of machine, and the on-demand price of a row hardly tells which one applies. A
+median falls between the levels. The estimate is the price with the least
+median relative error over the model's known rows instead, or over all
+known rows for a model without any.
 """
 
 from __future__ import annotations
@@ -47,39 +45,35 @@ def forecast_series(summary: DataFrame, horizon: int = 30, window: int = 30,
                         F.col("_level").alias("forecast_price")).filter(F.col("forecast_price") > 0)
 
 
-def spot_market_tables(labelled: DataFrame):
-    """Median spot prices learned from rows that carry a spot median: the
-    pooled 'ALL' rows per (model, date), all rows per (model, date), per
-    (model, month) and per model, and the overall median (a number)."""
-    rows = labelled.filter(F.col(SPOT_PRICE).isNotNull() & (F.col(SPOT_PRICE) > 0)).select(
-        "region", "accelerator_model", "date", F.trunc("date", "month").alias("month"), F.col(SPOT_PRICE).alias("s"))
-    med = F.percentile("s", 0.5)
-    pooled = rows.filter(F.col("region") == ALL_REGION).groupBy("accelerator_model", "date").agg(med.alias("s_pool"))
-    by_day = rows.groupBy("accelerator_model", "date").agg(med.alias("s_day"))
-    by_month = rows.groupBy("accelerator_model", "month").agg(med.alias("s_month"))
-    by_model = rows.groupBy("accelerator_model").agg(med.alias("s_model"))
-    overall = rows.agg(med).first()[0]
-    return pooled, by_day, by_month, by_model, overall
+def typical_prices(known: DataFrame, candidates: int = 60) -> DataFrame:
+    """Per model, and with NULL for all models together, the spot price with the
+    least median relative error over the rows that have one. Candidates are spread
+    evenly over the sorted prices; ties go to the lower one."""
+    prices = known.filter(F.col(SPOT_PRICE) > 0).select("accelerator_model", F.col(SPOT_PRICE).alias("s"))
+    prices = prices.unionByName(prices.withColumn("accelerator_model", F.lit(None).cast("string")))
+    counts = prices.groupBy("accelerator_model", "s").agg(F.count(F.lit(1)).alias("n"))
+    shares = F.array(*[F.lit((k + 0.5) / candidates) for k in range(candidates)])
+    levels = prices.groupBy("accelerator_model").agg(F.percentile_approx("s", shares, F.lit(10_000)).alias("levels"))
+    levels = levels.select(F.col("accelerator_model").alias("model"), F.explode(F.array_distinct("levels")).alias("level"))
+    tried = counts.join(levels, F.col("accelerator_model").eqNullSafe(F.col("model"))).groupBy("model", "level").agg(
+        F.percentile(F.abs(F.col("level") / F.col("s") - 1), F.lit(0.5), F.col("n")).alias("error"))
+    return tried.groupBy("model").agg(F.min(F.struct("error", "level"))["level"].alias("typical"))
 
 
-def estimate_spot(targets: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Estimated spot median for each target row: the spot market of its
-    model on its day, falling back to wider windows."""
-    pooled, by_day, by_month, by_model, overall = spot_market_tables(labelled)
-    t = targets.withColumn("month", F.trunc("date", "month"))
-    joined = (t.join(pooled, ["accelerator_model", "date"], "left")
-              .join(by_day, ["accelerator_model", "date"], "left")
-              .join(by_month, ["accelerator_model", "month"], "left")
-              .join(by_model, ["accelerator_model"], "left"))
-    # The overall median is one number, passed to the plan as a literal.
-    est = F.coalesce("s_pool", "s_day", "s_month", "s_model", F.lit(overall).cast("double"))
-    return joined.select("date", "cloud", "region", "accelerator_type", "accelerator_model",
-                         ONDEMAND_PRICE, est.alias("estimated_spot"))
+def estimate_spot(targets: DataFrame, known: DataFrame) -> DataFrame:
+    """Estimated spot median for each target row, from rows that have one."""
+    typical = typical_prices(known)
+    overall = typical.where("model is null").select(F.col("typical").alias("overall"))
+    found = (targets.join(typical, F.col("accelerator_model") == F.col("model"), "left")
+             .join(F.broadcast(overall), F.lit(True), "left"))  # one row
+    return found.select("date", "cloud", "region", "accelerator_type", "accelerator_model", ONDEMAND_PRICE,
+                        F.coalesce("typical", "overall").alias("estimated_spot"))
 
 
 def estimate_missing_spot(summary: DataFrame, cloud: str = "aws") -> DataFrame:
     """Spot estimates for a cloud's summary rows that lack spot data."""
     rows = summary.filter(F.col("cloud") == cloud)
     targets = rows.filter(F.col(SPOT_PRICE).isNull())
-    est = estimate_spot(targets, rows.filter(F.col(SPOT_PRICE).isNotNull()))
+    # 'ALL' rows pool the prices of the others.
+    est = estimate_spot(targets, rows.filter(F.col(SPOT_PRICE).isNotNull() & (F.col("region") != ALL_REGION)))
     return est.filter(F.col("estimated_spot") > 0)

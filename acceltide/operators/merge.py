@@ -9,7 +9,6 @@ from acceltide.functions.numeric import round_half_even
 from acceltide.operators.quality import SUMMARY_KEY
 
 SPOT_DERIVED = ["spot_discount_median", "spot_spread_abs", "spot_spread_pct"]
-STRESS_KEY = ["date", "cloud", "accelerator_model"]
 
 
 def spot_discount(df: DataFrame, od: str = "median_price_per_accel_hour_ondemand",
@@ -36,11 +35,3 @@ def merge_spot(ondemand_summary: DataFrame, spot_summary: DataFrame) -> DataFram
     right = spot_summary.select(*SUMMARY_KEY, "median_price_per_accel_hour_spot")
     joined = ondemand_summary.join(right, SUMMARY_KEY, "left")
     return spot_discount(joined)
-
-
-def attach_stress(summary: DataFrame, stress: DataFrame) -> DataFrame:
-    """Left join of ``stress_core`` on (date, cloud, accelerator_model);
-    regional rows get the value of their 'ALL' series."""
-    right = stress.select(*STRESS_KEY, "stress_core")
-    cols = summary.columns + ["stress_core"]
-    return summary.join(right, STRESS_KEY, "left").select(*cols)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acceltide.functions.numeric import is_finite, valid_price
+from acceltide.functions.numeric import valid_price
 from acceltide.functions.rules import HIGH_PRICE_THRESHOLD
 from acceltide.operators.quantiles import LERP, group_quantiles, with_group_quantiles
 from acceltide.sources.tables import ONDEMAND_REQUIRED, SPOT_REQUIRED, require_columns
@@ -182,8 +182,3 @@ def high_price_alerts(df: DataFrame, price: str = "price_per_accel_hour",
     and NaN not); removes nothing elsewhere."""
     p = F.col(price)
     return df.filter(F.coalesce((p > F.lit(threshold)) & ~F.isnan(p), F.lit(False)))
-
-
-def finite_positive(c) -> Column:
-    """Alias of the valid-price test, for report ranges."""
-    return valid_price(c) & is_finite(c)

@@ -147,8 +147,14 @@ def lookback_run(ticks: DataFrame, end, days: int = 7) -> DataFrame:
     start_ts = end_ts - F.make_dt_interval(F.lit(days))
     window = ticks.filter((F.col("fetched_at") <= end_ts) & (F.col("tick_time") >= start_ts)
                           & (F.col("tick_time") < end_ts))
-    daily = collect_spot_daily(window)
-    return daily.filter((F.col("timestamp_utc") >= start_ts) & (F.col("timestamp_utc") < end_ts))
+    return days_before(collect_spot_daily(window), end, days)
+
+
+def days_before(daily: DataFrame, end, days: int = 7) -> DataFrame:
+    """Daily rows of the UTC days that start in [end - days, end)."""
+    end_ts = F.lit(end).cast("timestamp")
+    start = midnight("date")
+    return daily.filter((start >= end_ts - F.make_dt_interval(F.lit(days))) & (start < end_ts))
 
 
 def fill_spot_estimates(observed: DataFrame, rate_card: DataFrame, first_day, last_day,

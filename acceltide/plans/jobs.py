@@ -427,8 +427,7 @@ def spot_lookback_run(spark: SparkSession, tables_dir: str, end=None, out_path:
     daily = sp.lookback_run(t, end)
     out_path = out_path or shared_work_dir(spark, "spot_lookback")
     sinks.write_partitions(daily, out_path, ["date"])
-    days = [F.date_sub(F.lit(end).cast("date"), 7), F.lit(end).cast("date")]
-    return stored_days(spark, out_path, daily).filter(F.col("date").between(*days))
+    return sp.days_before(stored_days(spark, out_path, daily), end)
 
 
 def spot_region_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ def daily_collection(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Each collector's observations are stored by cloud and day (a rerun
     replaces those partitions); the summary is rebuilt from the landed
-    history plus the freshly collected observations and replaced whole.
+    history plus the freshly collected observations and replaced whole. Landed
+    files with a cloud label other than their family's fail their check and stay
+    out of the summary.
     Returns one status row per step."""
     out = out_dir or shared_work_dir(spark, "daily_run")
     status, fresh, spot_days = [], [], None
@@ -63,14 +65,14 @@ def daily_collection(spark: SparkSession, tables_dir: str, out_dir: str | None =
     except Exception as exc:
         log.error("spot collector failed: %s", exc)
         status.append(("aws_spot_daily", "failed", None, str(exc)))
-    try:
-        check_cloud_labels_or_fail(spark, tables_dir)
-        status.append(("cloud_labels", "ok", 0, None))
-    except Exception as exc:
-        log.error("cloud labels: %s", exc)
-        status.append(("cloud_labels", "failed", None, str(exc)))
+    mislabelled = materialize(jobs.check_cloud_labels(spark, tables_dir).select("source_file").distinct())
+    found = mislabelled.count()
+    if found:
+        log.error("%d files carry cloud labels other than their family's and are left out", found)
+    status.append(("cloud_labels", "failed" if found else "ok", found, f"{found} files left out" if found else None))
     try:
         history = jobs.ondemand_obs(spark, tables_dir).select(*OBSERVATION_COLUMNS)
+        history = history.join(mislabelled, "source_file", "left_anti").select(*OBSERVATION_COLUMNS)
         for df in fresh:
             history = history.unionByName(df.select(*OBSERVATION_COLUMNS))
         spot = jobs.spot_obs(spark, tables_dir)
@@ -138,13 +140,3 @@ def estimate_missing_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spot medians estimated for AWS summary rows without spot data."""
     aws = materialize(jobs.daily_summary(spark, tables_dir).filter("cloud = 'aws'"))
     return fc.estimate_missing_spot(aws)
-
-
-def check_cloud_labels_or_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cloud-label check as a gate: raises when any file is mislabelled."""
-    report = jobs.check_cloud_labels(spark, tables_dir)
-    bad = report.limit(1).count()
-    if bad:
-        raise ValueError("landed files carry cloud labels other than their family's")
-    return report
-

@@ -38,17 +38,19 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def write_spot_days(daily: DataFrame, path: str) -> None:
     """Store daily spot rows, one partition per day, replacing only the days
-    present. The first and last day may be covered in part; such a day stays
-    as stored when the stored one rests on more ticks."""
-    if path_exists(daily.sparkSession, path):
+    present. A day stays as stored when the stored one rests on more ticks,
+    as a run may cover a day in part."""
+    spark = daily.sparkSession
+    if path_exists(spark, path):
         daily = materialize(daily)
-        edges = [d for d in daily.agg(F.min("date"), F.max("date")).first() if d is not None]
-        ticks = F.sum("num_samples").alias("ticks")
-        new = daily.filter(F.col("date").isin(edges)).groupBy("date").agg(ticks)
-        stored = daily.sparkSession.read.parquet(path).filter(F.col("date").isin(edges)).groupBy("date").agg(ticks)
-        fuller = new.join(stored.withColumnRenamed("ticks", "stored"), "date").filter("stored > ticks")
-        daily = daily.filter(~F.col("date").isin([r["date"] for r in fuller.collect()]))
-    write_partitions(daily.hint("rebalance", "date"), path, ["date"])
+        ticks = F.sum("num_samples")
+        stored = spark.read.parquet(path).groupBy("date").agg(ticks.alias("stored"))
+        fuller = daily.groupBy("date").agg(ticks.alias("new")).join(stored, "date").where("stored > new")
+        # Stored first, as the rows to keep may not depend on the folder that is written to.
+        daily = materialize(daily.join(fuller, "date", "left_anti"))
+    # A stated number of partitions stays as it is, so that several tasks write the day files.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_partitions(daily.repartition(writers, "date"), path, ["date"])
 
 
 def write_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acceltide.functions.numeric import nan_to_null, parse_decimal
-from acceltide.functions.timestamps import parse_utc_stamp, utc_day
+from acceltide.functions.timestamps import ZULU_OR_OFFSET, parse_utc_stamp, utc_day
 from acceltide.sources.tables import SPOT_REQUIRED, require_columns, with_columns_if_missing
 
 # Output layout of ``read_spot``.
@@ -45,8 +45,8 @@ TICK_KEY = ["region", "availability_zone", "instance_type", "product_description
 def read_spot(landed: DataFrame) -> DataFrame:
     """Type landed spot rows, observed and estimated, into one table.
 
-    One row per input row. Stamps are ISO text with an optional 'Z' (a 'Z'
-    after '+00:00' is dropped); ``date`` is the UTC day; NaN prices become
+    One row per input row. Stamps are ISO text with an optional 'Z'; those of the
+    latest tick may also end in '+00:00' or '+00:00Z'. ``date`` is the UTC day; NaN prices become
     NULL and infinities stay.
     """
     require_columns(landed, SPOT_REQUIRED, "spot history")
@@ -64,7 +64,7 @@ def read_spot(landed: DataFrame) -> DataFrame:
         nan_to_null(F.col("price_hour_spot").cast("double")).alias("price_hour_spot"),
         nan_to_null(F.col("price_per_accel_hour_spot").cast("double")).alias("price_per_accel_hour_spot"),
         F.col("availability_zone"),
-        parse_utc_stamp("spot_timestamp").alias("spot_timestamp"),
+        parse_utc_stamp("spot_timestamp", ZULU_OR_OFFSET).alias("spot_timestamp"),
         F.col("num_samples").cast("bigint").alias("num_samples"),
         F.col("data_source"),
     )

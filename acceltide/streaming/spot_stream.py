@@ -10,13 +10,12 @@ counting.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acceltide.functions.timestamps import utc_day
 from acceltide.operators import spot as sp
+from acceltide.session import materialize
 from acceltide.sources.sinks import write_partitions
 from acceltide.sources.spot import TICK_SCHEMA, read_spot_ticks
 from acceltide.streaming.files import landed_stream, path_exists, read_partitions, run_to_end
@@ -118,18 +117,17 @@ def latest_board_version(spark: SparkSession, board_dir: str) -> DataFrame:
 
 
 def store_ticks(spark: SparkSession, ticks: DataFrame, store: str) -> DataFrame:
-    """Store typed ticks as deliveries below ``store`` and return the
+    """Store typed ticks as deliveries below ``store``, by month, and return the
     distinct-tick table over everything stored. Storing the same input
     again, or any part of it, leaves the result unchanged."""
-    deliveries = sp.tick_deliveries(ticks).withColumn("day", utc_day("tick_time"))
+    month = F.trunc("tick_time", "month")
+    deliveries = sp.tick_deliveries(ticks)
     if path_exists(spark, store):
-        days = _touched_days(deliveries)
-        existing = spark.read.parquet(store).filter(F.col("day").isin(days))
-        staged = sp.merge_deliveries(existing, deliveries).withColumn("day", utc_day("tick_time"))
-        staging = f"{store}__staging/{uuid.uuid4().hex}"
-        staged.write.mode("overwrite").parquet(staging)
-        deliveries = spark.read.parquet(staging)
-    write_partitions(deliveries, store, ["day"])
+        deliveries = materialize(deliveries)
+        months = _touched_days(deliveries.select(month.alias("day")))
+        existing = spark.read.parquet(store).filter(F.col("month").isin(months))
+        deliveries = materialize(sp.merge_deliveries(existing, deliveries))
+    write_partitions(deliveries.withColumn("month", month).hint("rebalance", "month"), store, ["month"])
     return sp.distinct_from_deliveries(spark.read.parquet(store))
 
 

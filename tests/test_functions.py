@@ -2,7 +2,7 @@ import numpy as np
 
 from acceltide.functions.classify import classify_aws, classify_azure, classify_gcp
 from acceltide.functions.numeric import parse_decimal, round_half_even
-from acceltide.functions.timestamps import parse_collection_time, parse_mixed_date, parse_utc_stamp
+from acceltide.functions.timestamps import ZULU_OR_OFFSET, parse_collection_time, parse_mixed_date, parse_utc_stamp
 
 
 def one_col(spark, values, typ="string"):
@@ -34,7 +34,7 @@ def test_collection_time_layouts(spark):
 def test_utc_stamp_drops_z_after_offset(spark):
     rows = one_col(spark, ["2024-01-02T00:00:00Z", "2024-01-02T06:00:00.5+00:00Z",
                            "2024-01-02T06:00:00.5+00:00", "garbage"])
-    got = [r[0] for r in rows.select(parse_utc_stamp("x").cast("string")).collect()]
+    got = [r[0] for r in rows.select(parse_utc_stamp("x", ZULU_OR_OFFSET).cast("string")).collect()]
     assert got == ["2024-01-02 00:00:00", "2024-01-02 06:00:00.5", "2024-01-02 06:00:00.5", None]
 
 
@@ -72,3 +72,13 @@ def test_gcp_gated_rules(spark):
            for r in df.select(classify_gcp("d", "f").alias("c")).collect()]
     assert got == [("GPU", "T4", 1), ("GPU", "L4", 1), (None, None, 0), ("TPU", "TPUv5e", 1),
                    (None, None, 0), ("TPU", "TPUv3", 1), (None, None, 0), (None, None, 0)]
+
+
+def test_spot_stamps_are_utc_or_null(spark):
+    texts = ["2024-05-01T10:00:00", "2024-05-01T10:00:00.25Z", "2024-05-01T10:00:00+00:00", "2024-05-01T10:00:00+00:00Z",
+             "2024-05-01T10:00:00+02:00", "2024-05-01 10:00:00", "soon", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        parse_utc_stamp("t").cast("string"), parse_utc_stamp("t", ZULU_OR_OFFSET).cast("string")).collect()
+    ten = "2024-05-01 10:00:00"
+    assert [r[0] for r in rows] == [ten, f"{ten}.25", *[None] * 6]
+    assert [r[1] for r in rows] == [ten, f"{ten}.25", ten, ten, *[None] * 4]

@@ -61,6 +61,11 @@ def test_overall_change_pools_clouds(spark):
     assert (r.latest_cloud, r.latest_price, r.change_pct, r.direction) == ("gcp", 1.0, -50.0, "down")
 
 
+def test_overall_change_from_a_price_of_zero(spark):
+    row = dash.overall_change(series(spark, [0.0, 2.0])).first()
+    assert (row["latest_price"], row["change_pct"], row["direction"]) == (2.0, None, "up")
+
+
 def test_region_scope_is_a_substring_test(spark):
     rows = [series(spark, [1.0], region=r) for r in ["us-east-1", "australiaeast", "eu-west-1", "ALL", None]]
     df = rows[0]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acceltide.plans import jobs
+from acceltide.plans.reports import daily_collection
 from acceltide.sources.ondemand import read_ondemand
 from acceltide.sources.sinks import write_spot_days
 from acceltide.sources.tables import load_table
@@ -42,6 +43,25 @@ def test_a_partial_day_never_replaces_a_full_one(spark, scratch):
     assert {r["date"].day: r["num_samples"] for r in stored.collect()} == {1: 24, 2: 24, 3: 24, 4: 5}
 
 
+def test_lookback_returns_its_own_days_only(spark, tables_dir, scratch):
+    end = dt.datetime(2024, 6, 10, 12)
+    ticks = load_table(spark, tables_dir, "spot_ticks").limit(1).select(
+        F.lit("us-east-1").alias("region"), "availability_zone", F.lit("g5.xlarge").alias("instance_type"),
+        F.lit("Linux/UNIX").alias("product_description"), F.lit("1.5").alias("spot_price"),
+        F.explode(F.sequence(F.lit(dt.datetime(2024, 6, 1)), F.lit(end), F.expr("interval 6 hours"))).alias("tick_time"))
+    ticks.withColumn("fetched_at", F.col("tick_time")).write.parquet(f"{scratch}/spot_ticks.parquet")
+    for run_end, days in ((end + dt.timedelta(days=1), range(5, 11)), (end, range(4, 11)), (dt.datetime(2024, 6, 10), range(3, 10))):
+        found = jobs.spot_lookback_run(spark, scratch, end=run_end, out_path=f"{scratch}/daily").collect()
+        assert sorted(r["date"].day for r in found) == list(days)
+
+
+def test_mislabelled_files_stay_out_of_the_summary(spark, tables_dir, scratch):
+    status = {r["step"]: r for r in daily_collection(spark, tables_dir, scratch).collect()}
+    files = jobs.check_cloud_labels(spark, tables_dir).select("source_file").distinct().count()
+    assert (status["cloud_labels"]["status"], status["cloud_labels"]["rows"]) == ("failed", files)
+    assert all(r["status"] == "ok" for step, r in status.items() if step != "cloud_labels")
+
+
 def test_no_ticks_give_no_estimates(spark, tables_dir, scratch):
     load_table(spark, tables_dir, "spot_ticks").limit(0).write.parquet(f"{scratch}/spot_ticks.parquet")
     load_table(spark, tables_dir, "spot_rate_card").write.parquet(f"{scratch}/spot_rate_card.parquet")
