@@ -61,6 +61,13 @@ class PageTree(HTMLParser):
             self.nodes[node.parent].chars += node.chars
             self.nodes[node.parent].link_chars += node.chars if node.tag == "a" else node.link_chars
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections that the parser doesn't know, like ``<![foo[``, are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def _end(self, tags: set[str], within: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.nodes[self.open[depth]].tag

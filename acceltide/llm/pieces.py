@@ -64,4 +64,4 @@ class PieceEncoder:
             for piece, data in ids.items():
                 (known if len(piece) <= LONGEST_KEPT else long)[piece[1:]] = data
         get = (lambda p: known.get(p) or long[p]) if long else known.__getitem__
-        return self._learn([first])[first] + b"".join(map(get, rest))
+        return (self._learn([first])[first] if first else b"") + b"".join(map(get, rest))

@@ -19,20 +19,29 @@ from acceltide.llm.toxicity import drop_toxic
 from acceltide.session import shared_work_dir
 
 
+def few_texts_at_once(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of 500 rows. With Spark's 10,000, batches of
+    long texts take several hundred MB more of each executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
+    few_texts_at_once(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, tables_dir, docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its five-word runs,
     and one row of those that repeat its id and text."""
+    few_texts_at_once(spark)
     groups = near_duplicates(docs, shingle=5, percent=80)
     return without_repeated_rows(without_ids(docs, groups.where("not kept").select("doc_id")))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    few_texts_at_once(spark)
     found = benchmark_overlap(docs, queries.table(spark, tables_dir, "benchmark"))
     return without_ids(docs, found.select("doc_id"))
 
@@ -44,6 +53,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token files of the corpus, and each document's place in them."""
+    few_texts_at_once(spark)
     return queries.write_ids(spark, docs)
 
 

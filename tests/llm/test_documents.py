@@ -235,6 +235,19 @@ def test_page_text_without_nested_comments_and_inside_a_form(html):
     assert main_text(f"<body>{html}</body>", train_content_model()) == f"Flood {TOLD} {TOLD}"
 
 
+def test_any_page_can_be_read(spark, data_root):
+    """Given pages with cuts and stray markup at random places."""
+    pages = [r["html"] for r in spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").select("html").collect() if r["html"]]
+    pick, model = random.Random(8), train_content_model()
+    stray = ["<![", "<![foo[", "<![if !IE]>", "<!", "<!--", "<", "</", "&#", "&#x110000;", "<!DOCTYPE [", "]]>", "<a b='", "<?", "\x00", "</p></p>"]
+    for _ in range(3000):
+        html = pick.choice(pages)
+        a, b = sorted(pick.randrange(len(html) + 1) for _ in range(2))
+        html = pick.choice([html[:a], html[a:], html[:a] + html[b:], html[:a] + pick.choice(stray) + html[a:]])
+        assert isinstance(main_text(html, model), str)
+    assert "the end" in main_text(f"<body><article><p>{STORY}</p><![foo[ x ]]><p>the end</p></article></body>", model)
+
+
 def test_page_text_keeps_long_articles_whole():
     parts = f"<section><h3>Part</h3><ol><li><p>{TOLD}</p></li></ol><table><tr><td>{TOLD}</td></tr></table></section>" * 12
     text = main_text(f"<body><article>{STORY}{parts}</article><div class=comments>{SAID}</div></body>", train_content_model())
