@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acceltide.functions.rules import TRACKED_SPOT_REGIONS
+from acceltide.operators import bands
 from acceltide.operators import catalogs as cat
 from acceltide.operators import dashboard as dash
 from acceltide.operators import discounts as disc
@@ -179,6 +180,14 @@ def approx_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_summary(plan.clean_ondemand(ondemand_obs(spark, tables_dir)))
 
 
+def price_bands(spark: SparkSession, tables_dir: str, days_path: str | None = None) -> DataFrame:
+    """On-demand price bands of the trailing year for every day, from the day
+    summaries at ``days_path``, to which the landed days are added first."""
+    days_path = days_path or shared_work_dir(spark, "price-days")
+    bands.store_days(spark, plan.clean_ondemand(ondemand_obs(spark, tables_dir)), days_path)
+    return bands.price_bands(spark.read.parquet(days_path))
+
+
 def merge_spot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-demand summary with spot median, discount and spreads."""
     return plan.merged_summary(ondemand_obs(spark, tables_dir), spot_obs(spark, tables_dir))
