@@ -37,7 +37,8 @@ def find_jumps(factor: float):
                 alerts.append((*pool, *row, time, price))
             time, price = int(row.tick_time), float(row.spot_price)
         state.update((time, price))
-        yield pd.DataFrame(alerts, columns=[*POOL, *VALUES])
+        if alerts:
+            yield pd.DataFrame(alerts, columns=[*POOL, *VALUES])
     return step
 
 
