@@ -49,14 +49,14 @@ def iqr_bounds(df: DataFrame, price: str, keys=SUMMARY_KEY, k: float = 1.5) -> D
 
 def kept_counts(counts: DataFrame, keys=SUMMARY_KEY, k: float = 1.5, min_rows: int = 4) -> DataFrame:
     """The IQR step applied to a ``value_counts`` table: the (key, price,
-    count) entries that survive cleaning. Summaries need only these counts,
-    so raw rows are shuffled once, already combined per distinct price."""
+    count) entries that survive cleaning, with any further columns. Summaries
+    need only these counts, so raw rows are shuffled once, already combined per distinct price."""
     keys = list(keys)
     stats = with_group_quantiles(counts, keys, [("_q1", 0.25, LERP), ("_q3", 0.75, LERP)], "group_rows")
     iqr = F.col("_q3") - F.col("_q1")
     v = F.col("_v")
     inside = (v >= F.col("_q1") - F.lit(k) * iqr) & (v <= F.col("_q3") + F.lit(k) * iqr)
-    return stats.filter((F.col("group_rows") < min_rows) | inside).select(*keys, "_v", "_c")
+    return stats.filter((F.col("group_rows") < min_rows) | inside).select(*counts.columns)
 
 
 def with_iqr_flag(df: DataFrame, price: str, keys=SUMMARY_KEY, k: float = 1.5,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import round_half_even
 from acceltide.operators.spot import dedupe_ticks
+from acceltide.session import materialize
 
 POOL = ["region", "availability_zone", "instance_type", "product_description"]
 MICROS_PER_HOUR = 3.6e9
@@ -69,3 +70,42 @@ def monthly_cost(ticks: DataFrame) -> DataFrame:
         (F.sum(paid) / F.sum("micros")).alias("mean_price"),
         round_half_even(F.sqrt(squares / F.sum("micros")), 4).alias("stddev_price"),
         F.min("spot_price").alias("min_price"), F.max("spot_price").alias("max_price"))
+
+
+def zone_moves(ticks: DataFrame) -> DataFrame:
+    """Per region, instance type and product offered in several zones: the cost of
+    the cheapest single zone and of always moving to the zone that is cheapest.
+
+    Compared is the time in which all zones have a price, up to the last tick.
+    ``moves`` counts changes of the cheapest zone; equal prices go to the first name.
+    """
+    group = [c for c in POOL if c != "availability_zone"]
+    priced = materialize(price_steps(ticks).drop("until"))
+    begins = priced.groupBy(*POOL).agg(F.min("tick_time").alias("begin"))
+    zones = begins.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(
+        F.collect_list(F.struct("availability_zone")).alias("all"), F.max("begin").alias("begin")).where(F.size("all") > 1)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    # At each tick of the group every zone gets a row, with the price that holds there.
+    zone = F.col("z.availability_zone")
+    moments = (priced.join(zones, same).withColumn("z", F.explode("all"))
+               .groupBy(*group, zone.alias("zone"), "begin", F.size("all").alias("zones"), "tick_time")
+               .agg(F.max(F.when(F.col("availability_zone").eqNullSafe(zone), F.col("spot_price"))).alias("tick")))
+    in_zone = Window.partitionBy(*group, "zone").orderBy("tick_time")
+    held = moments.select(
+        *group, "zone", "zones", "begin", "tick_time", F.last("tick", ignorenulls=True).over(in_zone).alias("price"),
+        (F.unix_micros(F.lead("tick_time").over(in_zone)) - F.unix_micros("tick_time")).alias("micros"))
+    held = materialize(held.where("tick_time >= begin and micros is not null"))
+    # Decimal sums don't depend on their order, so equal costs stay equal.
+    paid = F.col("price").cast("decimal(18,9)") * F.col("micros").cast("decimal(18,0)")
+    stay = held.groupBy(*group, "zone").agg(F.sum(paid).alias("cost")).groupBy(*group).agg(
+        F.min(F.struct("cost", "zone")).alias("best"))
+    cheapest = held.groupBy(*group, "zones", "tick_time", "micros").agg(F.min(F.struct("price", "zone")).alias("low"))
+    leader = F.struct("low.zone")
+    moved = ~leader.eqNullSafe(F.lag(leader).over(Window.partitionBy(*group).orderBy("tick_time")))
+    move = cheapest.select(*group, "zones", "micros", F.col("low.price").alias("price"), moved.cast("int").alias("moved")).groupBy(
+        *group, "zones").agg(F.sum("micros").alias("micros"), F.sum(paid).alias("cost"), (F.sum("moved") - 1).alias("moves"))
+    both = move.join(stay.select(*[F.col(c).alias(f"_{c}") for c in group], "best"), same)
+    return both.select(*group, F.col("zones").cast("long").alias("zones"), (F.col("micros") / MICROS_PER_HOUR).alias("hours"),
+                       F.col("best.zone").alias("best_zone"),
+                       (F.col("best.cost").cast("double") / MICROS_PER_HOUR).alias("best_zone_cost"),
+                       (F.col("cost").cast("double") / MICROS_PER_HOUR).alias("moving_cost"), "moves")

@@ -38,8 +38,12 @@ def price_summary(obs: DataFrame, price: str = "price_per_accel_hour", suffix: s
 
 
 def summary_from_counts(counts: DataFrame, suffix: str = "ondemand", count_name: str = "num_instances",
-                        places: int = 4) -> DataFrame:
-    """``price_summary`` from a per-key ``value_counts`` table."""
+                        places: int | None = 4) -> DataFrame:
+    """``price_summary`` from a per-key ``value_counts`` table; with ``places``
+    None its prices are not rounded."""
+    def price(name):
+        return F.col(name) if places is None else round_half_even(name, places)
+
     # Each count feeds its regional group and its cloud's 'ALL' group.
     levels = F.explode(F.array(
         F.struct(F.col("region").alias("_r"), F.lit(0).alias("_g")),
@@ -52,9 +56,9 @@ def summary_from_counts(counts: DataFrame, suffix: str = "ondemand", count_name:
     return q.select(
         "date", "cloud", _region_label(), "accelerator_type", "accelerator_model",
         F.col(count_name),
-        round_half_even("_p50", places).alias(f"median_price_per_accel_hour_{suffix}"),
-        round_half_even("_p10", places).alias(f"p10_price_per_accel_hour_{suffix}"),
-        round_half_even("_p90", places).alias(f"p90_price_per_accel_hour_{suffix}"),
+        price("_p50").alias(f"median_price_per_accel_hour_{suffix}"),
+        price("_p10").alias(f"p10_price_per_accel_hour_{suffix}"),
+        price("_p90").alias(f"p90_price_per_accel_hour_{suffix}"),
     )
 
 

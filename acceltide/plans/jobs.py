@@ -21,6 +21,8 @@ from acceltide.operators import spot_pools as pools
 from acceltide.operators import quality as q
 from acceltide.operators import reports as rep
 from acceltide.operators import spot as sp
+from acceltide.operators.gpu_counts import restated_summary
+from acceltide.operators.spot_revisions import price_revisions
 from acceltide.operators.summary import approx_price_summary as approx_summary
 from acceltide.operators.timeseries import stress_components as components
 from acceltide.operators.timeseries import stress_index as stress
@@ -399,6 +401,12 @@ def collect_aws_ondemand(spark: SparkSession, tables_dir: str, out_path: str | N
     return _collected(spark, df, "aws_ondemand", out_path)
 
 
+def restate_gpu_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The AWS price summary with the GPU counts that offer files publish."""
+    return restated_summary(load_table(spark, tables_dir, "ondemand_history"),
+                            load_table(spark, tables_dir, "aws_offer_products"))
+
+
 def collect_azure_ondemand(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Azure retail pages to validated observations, stored by cloud and day."""
     df = cat.collect_azure_ondemand(read_azure_items(spark, tables_dir))
@@ -462,6 +470,16 @@ def spot_monthly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pools.monthly_cost(ticks(spark, tables_dir))
 
 
+def spot_zone_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of always running in a region's cheapest zone, against staying in the best one."""
+    return pools.zone_moves(ticks(spark, tables_dir))
+
+
+def spot_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each daily spot price has had, and when it was known."""
+    return price_revisions(ticks(spark, tables_dir))
+
+
 def multicloud_spot_discount(spark: SparkSession, tables_dir: str, spot_path: str | None = None) -> DataFrame:
     """Spot savings per day, region and model on all clouds. The spot prices of
     all clouds are stored as one table at ``spot_path``, which a rerun replaces."""
