@@ -35,6 +35,8 @@ MAGIC = b"TOKENIDS"
 TRAILER = "<8sQQQQqQQ"
 LIST_HEAD = "<QQQ"  # entries, low bits per entry, bytes of low bits
 JUMP = 256
+# Bytes of high bits that are counted at once, and documents whose ends are looked up at once.
+BLOCK, RUN = 1 << 16, 4096
 
 
 @dataclass
@@ -47,9 +49,18 @@ class RisingList:
     high: np.ndarray  # bit stream: a one for each entry, at its high part plus its index
 
     def __post_init__(self):
-        ones = np.cumsum(np.bitwise_count(self.high), dtype=np.int64)
-        self._jumps = np.searchsorted(ones, np.arange(0, self.count, JUMP) + 1)
-        self._ones = ones
+        """Note where every ``JUMP``-th entry lies: its byte in ``high`` and the
+        ones before it in that byte. Counts are made for one block at a time."""
+        jumps, before, seen = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint8)], 0
+        for at in range(0, len(self.high), BLOCK):
+            bits = np.bitwise_count(self.high[at:at + BLOCK])
+            ones = np.cumsum(bits, dtype=np.uint32)
+            wanted = np.arange(-seen % JUMP, min(int(ones[-1]), self.count - seen), JUMP)
+            byte = np.searchsorted(ones, wanted, "right")
+            jumps.append((byte + at).astype(np.uint32))
+            before.append((wanted - (ones[byte] - bits[byte])).astype(np.uint8))
+            seen += int(ones[-1])
+        self._jumps, self._before = np.concatenate(jumps), np.concatenate(before)
 
     @classmethod
     def pack(cls, values: np.ndarray) -> RisingList:
@@ -73,28 +84,24 @@ class RisingList:
         rest = np.frombuffer(data, np.uint8, offset=struct.calcsize(LIST_HEAD))
         return cls(count, low_bits, rest[:n], rest[n:])
 
-    def select(self, i: int) -> int:
-        """Entry ``i``, found through the jump table and one short scan."""
-        if not 0 <= i < self.count:
-            raise IndexError(i)
-        byte = int(self._jumps[i // JUMP])
-        byte += int(np.searchsorted(self._ones[byte:], i + 1))
-        before = int(self._ones[byte - 1]) if byte else 0
-        bit = np.flatnonzero(np.unpackbits(self.high[byte:byte + 1], bitorder="little"))[i - before]
-        low = 0
+    def select(self, first: int, last: int) -> np.ndarray:
+        """Entries ``first`` to ``last`` (exclusive). Only the bytes between the
+        jumps around them are read."""
+        if not 0 <= first <= last <= self.count:
+            raise IndexError((first, last))
+        if first == last:
+            return np.zeros(0, np.int64)
+        jump, end = first // JUMP, -(-last // JUMP)
+        byte = int(self._jumps[jump])
+        stop = int(self._jumps[end]) + 1 if end < len(self._jumps) else len(self.high)
+        skip = first % JUMP + int(self._before[jump])
+        places = np.flatnonzero(np.unpackbits(self.high[byte:stop], bitorder="little"))[skip:skip + last - first]
+        values = places + 8 * byte - np.arange(first, last) << self.low_bits
+        begin, size = first * self.low_bits, (last - first) * self.low_bits
+        low = np.unpackbits(self.low[begin >> 3:begin + size + 7 >> 3], bitorder="little")[begin & 7:][:size]
         for k in range(self.low_bits):
-            at = i * self.low_bits + k
-            low |= (int(self.low[at >> 3]) >> (at & 7) & 1) << k
-        return (byte * 8 + int(bit) - i << self.low_bits) | low
-
-    def unpack(self) -> np.ndarray:
-        """All entries."""
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.count]
-        values = (places - np.arange(self.count)).astype(np.uint64) << np.uint64(self.low_bits)
-        bits = np.unpackbits(self.low, bitorder="little")[:self.count * self.low_bits]
-        for k in range(self.low_bits):
-            values |= bits[k::self.low_bits].astype(np.uint64) << np.uint64(k)
-        return values.astype(np.int64)
+            values |= low[k::self.low_bits].astype(np.int64) << k
+        return values
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
@@ -121,8 +128,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         doc_ids, sizes, without = [], [], 0
         with store.open_output_stream(name) as out:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    ids = np.frombuffer(encoder.encode(text.as_py()) + end, "<u4")
+                for doc_id, data in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
+                    ids = np.frombuffer(data + end, "<u4")
                     out.write(ids.astype(kind).tobytes())
                     sizes.append(len(ids))
                     without += doc_id is None
@@ -170,10 +177,15 @@ class TokenFile:
 
     def document(self, i: int) -> np.ndarray:
         """Ids of the file's ``i``-th document, with the end id."""
-        return self.ids(self.ends.select(i - 1) if i else 0, self.ends.select(i))
+        return self.ids(*self.bounds(i, i + 1).tolist())
+
+    def bounds(self, first: int, last: int) -> np.ndarray:
+        """Where documents ``first`` to ``last`` (exclusive) begin, and where the last one ends."""
+        return self.ends.select(first - 1, last) if first else np.append(0, self.ends.select(0, last))
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.without + (self.names.unpack() + self.least).tolist()
+    def doc_ids(self, first: int, last: int) -> list[int | None]:
+        nameless = max(0, min(last, self.without) - first)
+        return [None] * nameless + (self.names.select(max(0, first - self.without), max(0, last - self.without)) + self.least).tolist()
 
 
 def read_token_files(spark: SparkSession, folder: str, files: DataFrame, with_ids: bool = False) -> DataFrame:
@@ -187,15 +199,15 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame, with_id
         for batch in batches:
             for row in batch.to_pylist():
                 shard = TokenFile(store, f"{root}/{row['file']}")
-                names, ends = shard.doc_ids(), np.concatenate([[0], shard.ends.unpack()])
                 first = 0
                 while first < shard.n_docs:
-                    last = max(first + 1, int(np.searchsorted(ends, ends[first] + (1 << 20), "right")) - 1)
-                    ids = shard.ids(int(ends[first]), int(ends[last]))
-                    cuts = ends[first:last + 1] - ends[first]
+                    ends = shard.bounds(first, min(first + RUN, shard.n_docs))
+                    ends = ends[:max(2, int(np.searchsorted(ends, ends[0] + (1 << 20), "right")))]
+                    last = first + len(ends) - 1
+                    ids, cuts = shard.ids(int(ends[0]), int(ends[-1])), ends - ends[0]
                     docs = [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-                    out = {"doc_id": pa.array(names[first:last], pa.int64()),
-                           "start": pa.array(ends[first:last] + row["first_id"], pa.int64()),
+                    out = {"doc_id": pa.array(shard.doc_ids(first, last), pa.int64()),
+                           "start": pa.array(ends[:-1] + row["first_id"], pa.int64()),
                            "n_tokens": pa.array(np.diff(cuts), pa.int64()),
                            "ids_crc32": pa.array([zlib.crc32(d.tobytes()) for d in docs], pa.int64())}
                     if with_ids:

@@ -32,8 +32,10 @@ def tokenizer_path():
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5, 5, 9, 70000], sorted(random.Random(1).choices(range(10**9), k=3000))])
 def test_rising_list_round_trip(values):
     packed = RisingList.from_bytes(RisingList.pack(np.array(values, np.int64)).to_bytes())
-    assert packed.unpack().tolist() == values
-    assert [packed.select(i) for i in range(len(values))] == values
+    assert packed.select(0, len(values)).tolist() == values
+    assert [packed.select(i, i + 1)[0] for i in range(len(values))] == values
+    for first in range(0, len(values), 97):
+        assert packed.select(first, min(first + 300, len(values))).tolist() == values[first:first + 300]
 
 
 def test_token_files_round_trip(spark, documents, scratch, tokenizer_path):

@@ -26,3 +26,14 @@ def test_cut_texts_give_the_ids_of_whole_texts():
         text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == array("I", ids).tobytes()
+
+
+def test_texts_encoded_together_give_the_ids_of_each():
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdé.!\n", k=draw.randint(0, 12))) for _ in range(4000)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(0, 200))) for _ in range(300)] + [None, "", "one <|endoftext|> two", "x" * 200]
+    for most_kept in (600_000, 500):
+        encoder = PieceEncoder(tokenizer_path(), most_kept)
+        whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        for _ in range(2):
+            assert list(encoder.encode_all(texts)) == [array("I", e.ids).tobytes() for e in whole]
