@@ -91,9 +91,15 @@ class Curves:
         return int(np.quantile(apart, recall, method="higher")) if apart.size else 0
 
 
-def _unit(column: pa.Array) -> np.ndarray:
+def _rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their lengths."""
     rows = np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), -1)
-    return rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
+    return rows, np.sqrt((rows * rows).sum(axis=1))
+
+
+def _unit(column: pa.Array) -> np.ndarray:
+    rows, lengths = _rows(column)
+    return rows / lengths[:, None]
 
 
 def range_sizes(vectors: DataFrame, plan: Curves) -> np.ndarray:
@@ -191,16 +197,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_col: str = "vec_id"
 
     def search(group: pa.Table) -> pa.Table:
         asks = group.column("asks").to_numpy(zero_copy_only=False)
-        ids, unit = group.column("id").to_numpy(), _unit(group.column("v"))
+        ids, (rows, lengths) = group.column("id").to_numpy(), _rows(group.column("v"))
         there, out = ids[~asks], ([], [], [])
         if len(there):
-            points = unit[~asks]
-            for query, vector, close in ((q, v, c) for a in range(0, int(asks.sum()), 256) for q, v, c in zip(
-                    ids[asks][a:a + 256], unit[asks][a:a + 256], unit[asks][a:a + 256] @ points.T, strict=True)):
-                most = min(len(there), 3 * k + 2)
-                some = np.argpartition(-close, most - 1)[:most]
+            points, sizes, asked = rows[~asks], lengths[~asks], np.flatnonzero(asks)
+            unit = points / sizes[:, None]
+            for at, close in ((q, c) for a in range(0, len(asked), 256) for q, c in zip(
+                    asked[a:a + 256], rows[asked[a:a + 256]] / lengths[asked[a:a + 256], None] @ unit.T, strict=True)):
+                # Unit vectors only preselect, with room for rounding and for all that tie; originals decide.
+                query, most = ids[at], min(len(there), k + 1)
+                some = np.flatnonzero(close >= np.partition(close, -most)[-most] - 1e-9)
                 some = some[there[some] != query]
-                exact = (points[some] * vector).sum(axis=1)
+                exact = (points[some] * rows[at]).sum(axis=1) / (sizes[some] * lengths[at])
                 best = np.lexsort((there[some], -exact))[:k]
                 for column, values in zip(out, (np.full(len(best), query), there[some][best], exact[best]), strict=True):
                     column.append(values)

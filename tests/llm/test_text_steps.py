@@ -6,6 +6,9 @@ import math
 import random
 from array import array
 
+from pyspark.sql import functions as F
+
+from acceltide.llm.neighbours import nearest_vectors
 from acceltide.llm.pieces import PieceEncoder
 from acceltide.llm.queries import tokenizer_path
 from acceltide.llm.toxicity import ToxicityModel
@@ -37,3 +40,11 @@ def test_texts_encoded_together_give_the_ids_of_each():
         whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
         for _ in range(2):
             assert list(encoder.encode_all(texts)) == [array("I", e.ids).tobytes() for e in whole]
+
+
+def test_multiples_of_one_vector_tie_and_go_to_the_smallest_ids(spark):
+    base = [0.3, -0.7, 0.11, 0.9]
+    rows = [(i, [x * 2.0 ** (i % 7) for x in base]) for i in range(60)] + [(100 + i, [1.0, float(i), 0.5, -0.2]) for i in range(40)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 30).collect()
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == [0, 1, 2, 3, 4]
+    assert len({r["score"] for r in found}) == 1 and abs(found[0]["score"] - 1) < 1e-12
