@@ -104,7 +104,7 @@ def token_trees(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", te
             for text in batch.column("text"):
                 segments = cut_segments(text.as_py() or "")
                 chars.append([len(s) for s in segments])
-                tokens.append([len(encoder.encode(s)) // 4 for s in segments])
+                tokens.append([len(ids) // 4 for ids in encoder.encode_all(segments)])
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "text": batch.column("text"),
                 "segment_chars": pa.array(chars, pa.list_(pa.int32())),
