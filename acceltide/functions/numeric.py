@@ -48,8 +48,9 @@ def stripped(c) -> Column:
 
 def parse_decimal(c) -> Column:
     """Text trimmed of white space and read as a decimal number, else NULL."""
-    t = stripped(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    raw, t = col_(c), stripped(c)
+    # Most texts have no white space to trim.
+    return F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast("double")).when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def safe_divide(num, den) -> Column:

@@ -8,7 +8,7 @@ often polls delivered it; everything after that keeps this partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acceltide.functions.numeric import round_half_even
@@ -78,34 +78,46 @@ def zone_moves(ticks: DataFrame) -> DataFrame:
 
     Compared is the time in which all zones have a price, up to the last tick.
     ``moves`` counts changes of the cheapest zone; equal prices go to the first name.
+
+    Each tick stays one row. Read in order of time, it carries the prices that hold
+    in all zones of its group, in one column for each, in order of name.
     """
     group = [c for c in POOL if c != "availability_zone"]
-    priced = materialize(price_steps(ticks).drop("until"))
-    begins = priced.groupBy(*POOL).agg(F.min("tick_time").alias("begin"))
-    zones = begins.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(
-        F.collect_list(F.struct("availability_zone")).alias("all"), F.max("begin").alias("begin")).where(F.size("all") > 1)
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
-    # At each tick of the group every zone gets a row, with the price that holds there.
-    zone = F.col("z.availability_zone")
-    moments = (priced.join(zones, same).withColumn("z", F.explode("all"))
-               .groupBy(*group, zone.alias("zone"), "begin", F.size("all").alias("zones"), "tick_time")
-               .agg(F.max(F.when(F.col("availability_zone").eqNullSafe(zone), F.col("spot_price"))).alias("tick")))
-    in_zone = Window.partitionBy(*group, "zone").orderBy("tick_time")
-    held = moments.select(
-        *group, "zone", "zones", "begin", "tick_time", F.last("tick", ignorenulls=True).over(in_zone).alias("price"),
-        (F.unix_micros(F.lead("tick_time").over(in_zone)) - F.unix_micros("tick_time")).alias("micros"))
-    held = materialize(held.where("tick_time >= begin and micros is not null"))
-    # Decimal sums don't depend on their order, so equal costs stay equal.
-    paid = F.col("price").cast("decimal(18,9)") * F.col("micros").cast("decimal(18,0)")
-    stay = held.groupBy(*group, "zone").agg(F.sum(paid).alias("cost")).groupBy(*group).agg(
-        F.min(F.struct("cost", "zone")).alias("best"))
-    cheapest = held.groupBy(*group, "zones", "tick_time", "micros").agg(F.min(F.struct("price", "zone")).alias("low"))
-    leader = F.struct("low.zone")
-    moved = ~leader.eqNullSafe(F.lag(leader).over(Window.partitionBy(*group).orderBy("tick_time")))
-    move = cheapest.select(*group, "zones", "micros", F.col("low.price").alias("price"), moved.cast("int").alias("moved")).groupBy(
-        *group, "zones").agg(F.sum("micros").alias("micros"), F.sum(paid).alias("cost"), (F.sum("moved") - 1).alias("moves"))
-    both = move.join(stay.select(*[F.col(c).alias(f"_{c}") for c in group], "best"), same)
-    return both.select(*group, F.col("zones").cast("long").alias("zones"), (F.col("micros") / MICROS_PER_HOUR).alias("hours"),
-                       F.col("best.zone").alias("best_zone"),
-                       (F.col("best.cost").cast("double") / MICROS_PER_HOUR).alias("best_zone_cost"),
-                       (F.col("cost").cast("double") / MICROS_PER_HOUR).alias("moving_cost"), "moves")
+    # Groups get numbers, as those are quicker to shuffle and sort by than three names.
+    groups = materialize(
+        ticks.select(*POOL).distinct().groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("availability_zone"))).alias("names"))
+        .where(F.size("names") > 1).withColumn("group", F.monotonically_increasing_id()))
+    widest = groups.agg(F.max(F.size("names"))).first()[0] or 1
+    pools = groups.select("group", *[F.col(c).alias(f"_{c}") for c in group], F.posexplode("names").alias("place", "name"))
+    pools = pools.withColumn("_availability_zone", F.col("name.availability_zone"))
+    priced = dedupe_ticks(ticks).where("spot_price > 0").join(
+        F.broadcast(pools), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POOL])
+    in_order = Window.partitionBy("group").orderBy("tick_time")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prices = [f"price_{i}" for i in range(widest)]
+    held = priced.select(
+        "group", "tick_time", (F.unix_micros(F.lead("tick_time").over(in_order)) - F.unix_micros("tick_time")).alias("micros"),
+        *[F.last(F.when(F.col("place") == i, F.col("spot_price")), ignorenulls=True).over(so_far).alias(p) for i, p in enumerate(prices)])
+    # Of ticks at one moment the last one has all prices, and only it lasts.
+    held = held.where("micros is null or micros > 0").withColumns({
+        "zones": sum((F.col(p).isNotNull().cast("long") for p in prices), F.lit(0)), "low": F.array_min(F.array(*prices))})
+    held = held.withColumn("leader", F.coalesce(*[F.when(F.col(p) == F.col("low"), i) for i, p in enumerate(prices)]))
+    held = held.withColumns({"zones_before": F.lag("zones").over(in_order), "leader_before": F.lag("leader").over(in_order)})
+    moved = F.expr("micros is not null and zones_before = zones and leader_before != leader")
+
+    def paid(price: str) -> Column:
+        """Cost in whole billionths: such sums don't depend on their order, so equal costs stay equal."""
+        return F.sum((F.col(price) * 1e9 + 0.5).cast("long").cast("decimal(19,0)") * F.col("micros").cast("decimal(18,0)"))
+
+    # The last tick holds for no time, but tells how many zones there are in the end.
+    sums = held.groupBy("group", "zones").agg(F.sum("micros").alias("micros"), F.count_if(moved).alias("moves"),
+                                              paid("low").alias("moving_cost"), *[paid(p).alias(p) for p in prices])
+    most = F.max("zones").over(Window.partitionBy("group"))
+    whole = sums.withColumn("most", most).where("zones = most and zones > 1 and micros > 0")
+    costs = F.array(*[F.when(F.col(p).isNotNull(), F.struct(F.col(p).alias("cost"), F.lit(i).alias("place"))) for i, p in enumerate(prices)])
+    found = whole.withColumn("best", F.array_min(costs)).join(F.broadcast(groups), "group")
+    usd = 1e9 * MICROS_PER_HOUR
+    return found.select(*group, "zones", (F.col("micros") / MICROS_PER_HOUR).alias("hours"),
+                        F.col("names")[F.col("best.place")]["availability_zone"].alias("best_zone"),
+                        (F.col("best.cost").cast("double") / usd).alias("best_zone_cost"),
+                        (F.col("moving_cost").cast("double") / usd).alias("moving_cost"), "moves")

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from acceltide.operators import spot_pools
 from acceltide.operators.spot import collect_spot_daily
 from acceltide.operators.spot_pools import zone_moves
 from acceltide.operators.spot_revisions import DAY, price_revisions
@@ -78,3 +79,19 @@ def test_zone_moves_equal_a_loop(spark):
     for kind, row in found.items():
         assert row[:4] == expected[kind][:4] and row[6] == expected[kind][6]
         assert row[4:6] == pytest.approx(expected[kind][4:6])
+
+
+def test_zone_moves_store_groups_not_ticks(spark, monkeypatch):
+    """What is kept for a second look grows with the pools on offer, not with their history."""
+    stored, keep = [], spot_pools.materialize
+    monkeypatch.setattr(spot_pools, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    start = datetime(2024, 1, 1)
+    rows = [("r", zone, kind, "p", 1.0 + k % 3, start + timedelta(hours=k), start) for zone in "ab" for kind in "xyz" for k in range(50)]
+    assert zone_moves(spark.createDataFrame(rows, TICKS)).count() == 3
+    assert max(df.count() for df in stored) == 3
+
+
+def test_zone_moves_of_a_single_zone_or_none(spark):
+    at = datetime(2024, 1, 1)
+    assert zone_moves(spark.createDataFrame([("r", "a", "x", "p", 1.0, at, at)], TICKS)).count() == 0
+    assert zone_moves(spark.createDataFrame([], TICKS)).count() == 0
