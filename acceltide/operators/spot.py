@@ -40,8 +40,7 @@ def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     Rows are hash-partitioned by tick key once; the per-delivery and per-tick
     aggregates both run on that partitioning as hash aggregates with
     fixed-width buffers (a tick key has only a handful of rows)."""
-    by_key = ticks.repartition(*TICK_KEY)
-    return distinct_from_deliveries(tick_deliveries(by_key))
+    return distinct_from_deliveries(tick_deliveries(ticks))
 
 
 def tick_deliveries(ticks: DataFrame) -> DataFrame:
@@ -50,8 +49,11 @@ def tick_deliveries(ticks: DataFrame) -> DataFrame:
 
     This is the stored form of the tick history: merging a delivery into it
     keeps the larger copy count per (key, fetched_at), so storing the same
-    input again, or any part of it, changes nothing."""
-    return ticks.groupBy(*TICK_KEY, "fetched_at").agg(
+    input again, or any part of it, changes nothing.
+
+    Rows are partitioned by tick key first: hardly any repeat within one part
+    of the input, so grouping them there would only fill memory."""
+    return ticks.repartition(*TICK_KEY).groupBy(*TICK_KEY, "fetched_at").agg(
         F.count(F.lit(1)).alias("copies"), F.max("spot_price").alias("spot_price"))
 
 
@@ -61,7 +63,7 @@ def merge_deliveries(*tables: DataFrame) -> DataFrame:
     both = tables[0].select(*cols)
     for t in tables[1:]:
         both = both.unionByName(t.select(*cols))
-    return both.groupBy(*TICK_KEY, "fetched_at").agg(
+    return both.repartition(*TICK_KEY).groupBy(*TICK_KEY, "fetched_at").agg(
         F.max("copies").alias("copies"), F.max("spot_price").alias("spot_price"))
 
 

@@ -24,7 +24,7 @@ DAY = ["region", "instance_type", "date"]
 def price_changes(ticks: DataFrame) -> DataFrame:
     """Per day, price and delivery: by how much the number of the day's ticks with
     that price changed. A tick has the price of its latest delivery so far."""
-    deliveries = tick_deliveries(ticks.where("fetched_at is not null").repartition(*TICK_KEY))
+    deliveries = tick_deliveries(ticks.where("fetched_at is not null"))
     before = F.lag("spot_price").over(Window.partitionBy(*TICK_KEY).orderBy("fetched_at"))
     moved = deliveries.withColumn("before", before).where(~F.col("spot_price").eqNullSafe(F.col("before")))
     sides = F.explode(F.array(F.struct(F.col("spot_price").alias("price"), F.lit(1).alias("change")),

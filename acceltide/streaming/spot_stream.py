@@ -17,7 +17,7 @@ from acceltide.functions.timestamps import utc_day
 from acceltide.operators import spot as sp
 from acceltide.session import materialize
 from acceltide.sources.sinks import write_partitions
-from acceltide.sources.spot import TICK_SCHEMA, read_spot_ticks
+from acceltide.sources.spot import TICK_KEY, TICK_SCHEMA, read_spot_ticks
 from acceltide.streaming.files import landed_stream, path_exists, read_partitions, run_to_end
 
 BOARD_KEY = ["region", "availability_zone", "instance_type", "product_description"]
@@ -128,7 +128,7 @@ def store_ticks(spark: SparkSession, ticks: DataFrame, store: str) -> DataFrame:
         existing = spark.read.parquet(store).filter(F.col("month").isin(months))
         deliveries = materialize(sp.merge_deliveries(existing, deliveries))
     write_partitions(deliveries.withColumn("month", month).hint("rebalance", "month"), store, ["month"])
-    return sp.distinct_from_deliveries(spark.read.parquet(store))
+    return sp.distinct_from_deliveries(spark.read.parquet(store).repartition(*TICK_KEY))
 
 
 __all__ = ["stream_daily_spot", "stream_latest_spot_board", "store_ticks"]

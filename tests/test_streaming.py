@@ -4,7 +4,7 @@ from acceltide.operators import spot as sp
 from acceltide.plans.summary_plan import build_summary
 from acceltide.sources.ondemand import LANDED_ONDEMAND_SCHEMA, read_ondemand
 from acceltide.sources.spot import LANDED_SPOT_SCHEMA, TICK_SCHEMA, read_spot, read_spot_ticks
-from acceltide.streaming.spot_stream import stream_daily_spot, stream_latest_spot_board
+from acceltide.streaming.spot_stream import store_ticks, stream_daily_spot, stream_latest_spot_board
 from acceltide.streaming.summary_stream import refresh_summary, stream_price_alerts
 
 D0 = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -116,3 +116,11 @@ def test_refresh_restart_between_deliveries_of_one_date(spark, scratch):
                           max_files_per_trigger=1)
     batch = build_summary(read_ondemand(spark.createDataFrame(od + od[:1], LANDED_ONDEMAND_SCHEMA)))
     assert as_set(out, batch.columns) == as_set(batch, batch.columns)
+
+
+def test_ticks_are_grouped_after_they_are_dealt_out(spark, scratch):
+    """Tick keys hardly repeat within one part of the input, so a task that reads groups nothing."""
+    ticks = read_spot_ticks(spark.createDataFrame(tick_rows(), TICK_SCHEMA))
+    for out in (sp.tick_deliveries(ticks), sp.dedupe_ticks(ticks), sp.merge_deliveries(sp.tick_deliveries(ticks)), store_ticks(spark, ticks, scratch + "/t")):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Aggregate") < plan.rindex("Exchange")
