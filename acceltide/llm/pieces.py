@@ -19,7 +19,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN = re.compile(r" \s|\s ")
+# A space beside other white space. As it begins with a plain space, the search skips from one to the next.
+UNEVEN = re.compile(r" (?:\s|(?<=\s ))")
 LONGEST_KEPT = 64
 # New pieces that are joined to one text, and characters of text that are cut up at once.
 JOINED, AT_ONCE = 500, 1 << 20

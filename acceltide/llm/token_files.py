@@ -183,7 +183,9 @@ class TokenFile:
         """Where documents ``first`` to ``last`` (exclusive) begin, and where the last one ends."""
         return self.ends.select(first - 1, last) if first else np.append(0, self.ends.select(0, last))
 
-    def doc_ids(self, first: int, last: int) -> list[int | None]:
+    def doc_ids(self, first: int = 0, last: int | None = None) -> list[int | None]:
+        """Ids of documents ``first`` to ``last`` (exclusive), by default of all."""
+        last = self.n_docs if last is None else last
         nameless = max(0, min(last, self.without) - first)
         return [None] * nameless + (self.names.select(max(0, first - self.without), max(0, last - self.without)) + self.least).tolist()
 
